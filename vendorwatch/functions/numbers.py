@@ -37,7 +37,7 @@ def two_decimals(x) -> Column:
     """
     x = _col(x).cast("double")
     tie_possible = (x * F.lit(8.0)) == F.floor(x * F.lit(8.0))
-    return F.when(tie_possible, F.format_string("%.2f", x)).otherwise(F.format_number(x, "0.00"))
+    return F.when(tie_possible, F.format_string("%.2f", x)).otherwise(F.call_function("format_number", x, F.lit("0.00")))
 
 
 def percent_text(rate) -> Column:
