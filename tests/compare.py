@@ -14,6 +14,7 @@ TABLES = ["kpi_snapshots", "sellers", "contacts", "report", "tracking", "notices
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET enable_progress_bar = false")
     for t in TABLES:
         path = Path(tables_dir) / f"{t}.parquet"
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")

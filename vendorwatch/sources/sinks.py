@@ -35,7 +35,7 @@ def append_new_keys(df: DataFrame, path: str, key: list[str], partition_by: list
     spark = df.sparkSession
     new_rows = df
     if path_exists(spark, path):
-        stored_keys = spark.read.parquet(path).select(*key).distinct()
+        stored_keys = spark.read.schema(df.schema).parquet(path).select(*key).distinct()
         new_rows = df.join(stored_keys, on=key, how="left_anti")
     writer = new_rows.write.mode("append")
     if partition_by:
