@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,18 +54,17 @@ def uri_component(c) -> Column:
 def query_param(query, key: str) -> Column:
     """The decoded value of the first occurrence of `key` in a raw query string.
 
-    The query splits on '&' and each piece at its first '='. Keys are
-    case-sensitive. '+' decodes to a space, then %XX as UTF-8. An empty value,
-    a malformed escape or bytes that are not UTF-8 make the value absent (NULL).
+    The query splits on '&' and each piece at its first '='; keys are
+    case-sensitive, and only the first piece whose key equals `key` counts.
+    '+' decodes to a space, then %XX as UTF-8. An empty value, a malformed
+    escape or bytes that are not UTF-8 make the value absent (NULL).
     """
-    pieces = F.split(_col(query), "&", -1)
-    matches = F.filter(pieces, lambda p: F.substring_index(p, "=", 1) == F.lit(key))
-    first = F.get(matches, 0)
-    has_eq = F.locate("=", first) > F.lit(0)
-    raw = F.when(has_eq, F.substr(first, F.locate("=", first) + F.lit(1))).otherwise(F.lit(""))
+    # First piece whose key is exactly `key`: bare, or followed by '=' and a value up to the next '&'.
+    pattern = "(?:^|&)" + re.escape(key) + "(?:=([^&]*))?(?:&|\\z)"
+    raw = F.regexp_extract(_col(query), pattern, 1)
     decoded = F.try_url_decode(raw)
     # The decoder substitutes U+FFFD for byte sequences that are not UTF-8.
-    bad_utf8 = F.contains(decoded, F.lit("�")) & ~F.contains(F.upper(raw), F.lit("%EF%BF%BD")) & ~F.contains(
-        raw, F.lit("�")
+    bad_utf8 = F.contains(decoded, F.lit("\ufffd")) & ~F.contains(F.upper(raw), F.lit("%EF%BF%BD")) & ~F.contains(
+        raw, F.lit("\ufffd")
     )
     return F.when(decoded.isNotNull() & (decoded != F.lit("")) & ~bad_utf8, decoded)

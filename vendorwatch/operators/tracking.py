@@ -68,8 +68,14 @@ def parse_requests(requests: DataFrame, display_tz: str, default_status: str = "
 
 
 def route_requests(requests: DataFrame, display_tz: str) -> DataFrame:
-    """Typed requests, one per event ID (repeated deliveries of a seq are copies)."""
-    return parse_requests(requests, display_tz).dropDuplicates(["seq"]).select(*ROUTED_COLUMNS)
+    """Typed requests, one per event ID.
+
+    Repeated deliveries of an event ID are exact copies, so the raw log is
+    de-duplicated on all three columns before parsing: a hash aggregate with
+    map-side combine, and one exchange that every consumer of the log shares.
+    """
+    events = requests.select("seq", "ts", "query").distinct()
+    return parse_requests(events, display_tz).select(*ROUTED_COLUMNS)
 
 
 def open_counts(opens: DataFrame) -> DataFrame:
