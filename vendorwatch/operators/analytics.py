@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendorwatch.config import FIRST_WARNING, LAST_WARNING, NOTICE_ACTIONS, SUSPENSION
@@ -12,6 +12,7 @@ from vendorwatch.functions.dates import local_timestamp_text
 from vendorwatch.functions.ids import loose_id_key, trim_ws
 from vendorwatch.functions.numbers import ratio_percent_text, two_decimals
 from vendorwatch.functions.text import uri_component
+from vendorwatch.operators.common import group_position
 
 NEEDS_RESPONSE = "NEEDS RESPONSE"
 IN_PROGRESS = "IN PROGRESS"
@@ -121,15 +122,17 @@ def history_rows(search_ids: DataFrame, tracking: DataFrame, notices: DataFrame,
     search = search_ids.select("search_id", trim_ws("search_id").alias("key")).distinct()
     t = tracking.select(trim_ws("seller_id").alias("key"), "tracking_id", "email_type", "send_ts", "open_ts", "view_count")
     n = notices.select(trim_ws("seller_id").alias("key"), "notice_seq", "email_type", "send_ts", "response_ts", "resolution_status", "notes")
-    tm = t.join(search, on="key", how="inner")
-    nm = n.join(search, on="key", how="inner")
-    wt = Window.partitionBy("search_id").orderBy(F.col("send_ts").desc(), F.col("tracking_id").asc())
-    wn = Window.partitionBy("search_id").orderBy(F.col("send_ts").desc(), F.col("notice_seq").asc())
+    tm = group_position(
+        t.join(search, on="key", how="inner"), ["search_id"], [F.col("send_ts").desc(), F.col("tracking_id").asc()], "pos"
+    )
+    nm = group_position(
+        n.join(search, on="key", how="inner"), ["search_id"], [F.col("send_ts").desc(), F.col("notice_seq").asc()], "pos"
+    )
     null_s = F.lit(None).cast("string")
     messages = tm.select(
         "search_id",
         F.lit("message").alias("source"),
-        F.row_number().over(wt).cast("int").alias("position"),
+        F.col("pos").alias("position"),
         "email_type",
         local_timestamp_text(F.col("send_ts"), tz).alias("send_time"),
         F.coalesce(local_timestamp_text(F.col("open_ts"), tz), F.lit("Not opened")).alias("open_time"),
@@ -141,7 +144,7 @@ def history_rows(search_ids: DataFrame, tracking: DataFrame, notices: DataFrame,
     notice_rows = nm.select(
         "search_id",
         F.lit("notice").alias("source"),
-        F.row_number().over(wn).cast("int").alias("position"),
+        F.col("pos").alias("position"),
         "email_type",
         local_timestamp_text(F.col("send_ts"), tz).alias("send_time"),
         null_s.alias("open_time"),

@@ -6,20 +6,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def group_position(df: DataFrame, groups: list[str], order: list[Column], name: str = "position") -> DataFrame:
+    """Number rows 1..n within each group in a total order, exactly and without hot groups.
+
+    A window per group would put a group holding a large share of the rows into
+    one task. Instead the rows are range-partitioned on (group, order), so the
+    sampled boundaries split a large group across partitions; each partition
+    numbers its own chunk of every group, and a small table with one row per
+    partition and group supplies the offsets (the sizes of the group's chunks in
+    earlier partitions).
+    """
+    group_cols = [F.col(g) for g in groups]
+    ranged = df.repartitionByRange(*group_cols, *order).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *groups).orderBy(*order)))
+    chunks = local.groupBy("_pid", *groups).agg(F.max("_local").alias("_n"))
+    earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunks.select("_pid", *groups, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = local.join(offsets, on=["_pid", *groups], how="inner") if groups else local.join(
+        F.broadcast(offsets), on="_pid", how="inner"
+    )
+    return numbered.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_pid", "_local", "_offset")
+
+
 def ordered_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Number rows 1..n in a total order without funnelling them into one task.
 
-    The rows are range-partitioned and sorted; each partition numbers its own
-    rows, and a tiny table of per-partition counts (one row per partition)
-    supplies the offsets.
+    The offset table has one row per shuffle partition, so it is broadcast.
     """
-    tagged = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
-    local = tagged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = local.join(F.broadcast(offsets), on="_pid", how="inner")
-    return numbered.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_pid", "_local", "_offset")
+    return group_position(df, [], order, name)
 
 
 def unpivot_metrics(df: DataFrame, id_cols: list[str], metrics: list[str], fields: dict[str, str]) -> DataFrame:
