@@ -249,3 +249,26 @@ def funnel(tracking: DataFrame, notices: DataFrame) -> DataFrame:
     one = tracking.agg(*t_aggs).crossJoin(notices.agg(*n_aggs))
     rows = one.select(_per_type_rows(one, ["messages", "opened", "notices", "responded", "resolved"]).alias("r")).select("r.*")
     return rows
+
+
+def _hours_between(start: Column, end: Column) -> Column:
+    return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(3_600_000_000.0)
+
+
+def latency_by_type(rows: DataFrame, start: str, end: str, prefix: str, reached: Column) -> DataFrame:
+    """Per type: rows, rows that reached the event, and hours from `start` to `end`.
+
+    Events earlier than their start (clock skew, migrated rows) are counted apart
+    and left out of the hour figures. The median is approximate
+    (percentile_approx keeps a bounded sketch per type, never the whole group).
+    """
+    hours = _hours_between(F.col(start), F.col(end))
+    valid = reached & F.col(end).isNotNull() & (hours >= F.lit(0.0))
+    return rows.groupBy("email_type").agg(
+        F.count(F.lit(1)).alias("messages" if prefix == "open" else "notices"),
+        F.count_if(reached).alias("opened" if prefix == "open" else "responded"),
+        F.count_if(reached & F.col(end).isNotNull() & (hours < F.lit(0.0))).alias(f"{prefix}_before_send"),
+        F.avg(F.when(valid, hours)).alias(f"avg_hours_to_{prefix}"),
+        F.percentile_approx(F.when(valid, hours), 0.5, 10000).alias(f"median_hours_to_{prefix}"),
+        F.count_if(valid & (hours <= F.lit(24.0))).alias(f"{prefix}_within_24h"),
+    )

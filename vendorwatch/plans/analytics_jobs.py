@@ -19,6 +19,7 @@ from vendorwatch.operators.analytics import (
     follow_up_links,
     funnel,
     history_rows,
+    latency_by_type,
     lookup_sellers,
     notice_sheet,
     recent_engagement_totals,
@@ -97,3 +98,15 @@ def tracking_sheet_export(spark: SparkSession, tables_dir: str, policy: Policy =
 def notice_sheet_export(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The notice ledger state in sheet form, with the follow-up column."""
     return notice_sheet(notice_state(spark, tables_dir, policy), policy.display_tz)
+
+
+def open_latency(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """How quickly each notice type is opened: opened share and hours from send to first open."""
+    state = tracking_state(spark, tables_dir, policy)
+    return latency_by_type(state, "send_ts", "open_ts", "open", F.coalesce(F.col("opened"), F.lit(False)))
+
+
+def response_latency(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """How quickly sellers respond to each notice type: responded share and hours to the response."""
+    state = notice_state(spark, tables_dir, policy)
+    return latency_by_type(state, "send_ts", "response_ts", "response", F.coalesce(F.col("response_received"), F.lit(False)))
