@@ -41,11 +41,14 @@ def parse_requests(requests: DataFrame, display_tz: str, default_status: str = "
     q = F.col("query")
     action, tid, sid, etype = (query_param(q, k) for k in ("action", "id", "sellerId", "emailType"))
     status, notes = query_param(q, "status"), query_param(q, "notes")
+    # Nested so that each row evaluates only the parameters its action needs.
     kind = (
-        F.when((action == F.lit("open")) & tid.isNotNull(), F.lit(OPEN))
-        .when((action == F.lit("updateResponse")) & sid.isNotNull() & etype.isNotNull(), F.lit(UPDATE))
-        .when(action == F.lit("updateResponse"), F.lit(UPDATE_ERROR))
-        .when((action == F.lit("viewHistory")) & sid.isNotNull(), F.lit(HISTORY))
+        F.when(action == F.lit("open"), F.when(tid.isNotNull(), F.lit(OPEN)).otherwise(F.lit(UNRECOGNISED)))
+        .when(
+            action == F.lit("updateResponse"),
+            F.when(sid.isNotNull() & etype.isNotNull(), F.lit(UPDATE)).otherwise(F.lit(UPDATE_ERROR)),
+        )
+        .when(action == F.lit("viewHistory"), F.when(sid.isNotNull(), F.lit(HISTORY)).otherwise(F.lit(UNRECOGNISED)))
         .otherwise(F.lit(UNRECOGNISED))
     )
     typed = requests.select("seq", "ts", kind.alias("kind"), tid.alias("_id"), sid.alias("_sid"), etype.alias("_etype"),
@@ -70,11 +73,13 @@ def parse_requests(requests: DataFrame, display_tz: str, default_status: str = "
 def route_requests(requests: DataFrame, display_tz: str) -> DataFrame:
     """Typed requests, one per event ID.
 
-    Repeated deliveries of an event ID are exact copies, so the raw log is
-    de-duplicated on all three columns before parsing: a hash aggregate with
-    map-side combine, and one exchange that every consumer of the log shares.
+    The raw log is de-duplicated by event ID before parsing. Parsing then runs
+    once per event as a projection after the shuffle (where repeated
+    sub-expressions are shared), instead of being pushed below the
+    de-duplication as a filter into the scan, and the exchange beneath is the
+    same for every consumer of the log.
     """
-    events = requests.select("seq", "ts", "query").distinct()
+    events = requests.select("seq", "ts", "query").dropDuplicates(["seq"])
     return parse_requests(events, display_tz).select(*ROUTED_COLUMNS)
 
 
