@@ -52,7 +52,11 @@ def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     """A stable folder for one job over one set of input tables.
 
     The same job over the same tables always gets the same folder, so reruns
-    find their earlier output and stream checkpoints.
+    find their earlier output and stream checkpoints. The library version is
+    part of the path, so a version whose plans differ never resumes another
+    version's stream checkpoints or appends to its tables.
     """
+    from vendorwatch import __version__
+
     tag = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{shared_dir(spark)}/vendorwatch/{tag}/{job}"
+    return f"{shared_dir(spark)}/vendorwatch-{__version__}/{tag}/{job}"
