@@ -141,3 +141,27 @@ def test_tracking_ids_are_stable(spark, scratch):
     assert all(len(t) == 64 for _, t in a)
     assert sorted(o for o, _ in a) == [0, 0, 1]
 
+
+
+def test_rendered_bodies_follow_the_variant(spark, scratch):
+    rows = [
+        report_row("b1", "Send First Warning", "b1@example.com", name="<Both & Co>", d_label="Critical", a_label="Historical"),
+        report_row("b2", "Send Last Warning", "b2@example.com", d_label="", a_label="Alerting"),
+        report_row("b3", "Send Suspension Notice", "b3@example.com", d_label="Critical", a_label=""),
+        report_row("b4", "No Action", "b4@example.com"),
+    ]
+    folder = write_tables(spark, scratch + "/in", {"report": rows})
+    html = {r.seller_id: r for r in nj.html_bodies(spark, folder, SEND).collect()}
+    ids = {r.seller_id: r.tracking_id for r in nj.tracking_ids(spark, folder).collect()}
+    text = {r.seller_id: r.text_body for r in nj.text_bodies(spark, folder, SEND).collect()}
+    assert set(html) == {"b1", "b2", "b3"} == set(text)
+    b1, b2, b3 = html["b1"].html_body, html["b2"].html_body, html["b3"].html_body
+    assert "&lt;Both &amp; Co&gt;" in b1 and "<Both" not in b1
+    assert "Defective items" in b1 and "Appearance issues" in b1
+    assert "Defective items" not in b2 and "Appearance issues" in b2
+    assert "Consecutive weeks" in b2 and "Consecutive weeks" not in b1
+    assert "Suspension date: 2025年06月18日" in b3 and "Appeal deadline: 2025年06月21日" in b3
+    assert "Suspension date" not in b1 and "Suspension date" not in b2
+    for seller, body in (("b1", b1), ("b2", b2), ("b3", b3)):
+        assert body.count("<img ") == 1 and f"id={ids[seller]}" in body
+    assert text["b1"].startswith("Dear <Both & Co>,") and "final warning" in text["b2"]
