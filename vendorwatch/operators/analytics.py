@@ -117,36 +117,35 @@ def history_rows(search_ids: DataFrame, tracking: DataFrame, notices: DataFrame,
     """Message and notice timelines of each search ID, newest first, in display form.
 
     Matching is by trimmed text only. Positions count within search ID and
-    source; ties on send time go to the smaller tracking ID or notice_seq.
+    source; ties on send time go to the smaller tracking ID or notice_seq. Both
+    timelines are numbered in one skew-safe pass.
     """
     search = search_ids.select("search_id", trim_ws("search_id").alias("key")).distinct()
-    t = tracking.select(trim_ws("seller_id").alias("key"), "tracking_id", "email_type", "send_ts", "open_ts", "view_count")
-    n = notices.select(trim_ws("seller_id").alias("key"), "notice_seq", "email_type", "send_ts", "response_ts", "resolution_status", "notes")
-    tm = group_position(
-        t.join(search, on="key", how="inner"), ["search_id"], [F.col("send_ts").desc(), F.col("tracking_id").asc()], "pos"
-    )
-    nm = group_position(
-        n.join(search, on="key", how="inner"), ["search_id"], [F.col("send_ts").desc(), F.col("notice_seq").asc()], "pos"
-    )
     null_s = F.lit(None).cast("string")
-    messages = tm.select(
+    messages = tracking.select(trim_ws("seller_id").alias("key"), "send_ts", "tracking_id", "email_type", "open_ts", "view_count").join(
+        search, on="key", how="inner"
+    ).select(
         "search_id",
         F.lit("message").alias("source"),
-        F.col("pos").alias("position"),
+        "send_ts",
+        F.col("tracking_id").alias("tie_text"),
+        F.lit(None).cast("long").alias("tie_number"),
         "email_type",
-        local_timestamp_text(F.col("send_ts"), tz).alias("send_time"),
         F.coalesce(local_timestamp_text(F.col("open_ts"), tz), F.lit("Not opened")).alias("open_time"),
         F.coalesce(F.col("view_count"), F.lit(0)).cast("long").alias("views"),
         null_s.alias("response_time"),
         null_s.alias("status"),
         null_s.alias("notes"),
     )
-    notice_rows = nm.select(
+    notice_rows = notices.select(
+        trim_ws("seller_id").alias("key"), "send_ts", "notice_seq", "email_type", "response_ts", "resolution_status", "notes"
+    ).join(search, on="key", how="inner").select(
         "search_id",
         F.lit("notice").alias("source"),
-        F.col("pos").alias("position"),
+        "send_ts",
+        null_s.alias("tie_text"),
+        F.col("notice_seq").alias("tie_number"),
         "email_type",
-        local_timestamp_text(F.col("send_ts"), tz).alias("send_time"),
         null_s.alias("open_time"),
         F.lit(None).cast("long").alias("views"),
         F.coalesce(local_timestamp_text(F.col("response_ts"), tz), F.lit("No response")).alias("response_time"),
@@ -155,7 +154,24 @@ def history_rows(search_ids: DataFrame, tracking: DataFrame, notices: DataFrame,
         .alias("status"),
         F.when(F.coalesce(F.col("notes"), F.lit("")) == F.lit(""), F.lit("No notes")).otherwise(F.col("notes")).alias("notes"),
     )
-    return messages.unionByName(notice_rows)
+    numbered = group_position(
+        messages.unionByName(notice_rows),
+        ["search_id", "source"],
+        [F.col("send_ts").desc(), F.col("tie_text").asc(), F.col("tie_number").asc()],
+        "position",
+    )
+    return numbered.select(
+        "search_id",
+        "source",
+        "position",
+        "email_type",
+        local_timestamp_text(F.col("send_ts"), tz).alias("send_time"),
+        "open_time",
+        "views",
+        "response_time",
+        "status",
+        "notes",
+    )
 
 
 def follow_up_state() -> Column:
