@@ -77,10 +77,9 @@ def normalize_report(report: DataFrame, default_date: date) -> DataFrame:
         (F.coalesce(F.col("defective_30d_label"), F.lit("")) != F.lit("")).alias("has_defective_issue"),
         (F.coalesce(F.col("appearance_issue_label"), F.lit("")) != F.lit("")).alias("has_appearance_issue"),
     ]
-    extra_cols = [e for e in extra]
     # Keep any carried columns (such as a row index) after the report columns.
     carried = [c for c in report.columns if c not in REPORT_COLUMNS]
-    return report.select(*cols, *extra_cols, *carried)
+    return report.select(*cols, *extra, *carried)
 
 
 def is_notice_action(action: Column) -> Column:

@@ -7,13 +7,10 @@ from pyspark.sql import DataFrame
 from vendorwatch.sources.tables import path_exists
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace a table and return a fresh scan of it (which also cuts lineage)."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else df.sparkSession.read.parquet(path)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
