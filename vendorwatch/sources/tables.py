@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vendorwatch.schemas import TABLE_SCHEMAS
@@ -14,13 +16,25 @@ def _hadoop_path(spark: SparkSession, path: str):
     return fs, p
 
 
+def _local(path: str) -> str:
+    return path[len("file:") :] if path.startswith("file:") else path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_path(spark, path)
+    """Whether a path exists, through Hadoop's file system (any scheme) when the JVM is reachable."""
+    try:
+        fs, p = _hadoop_path(spark, path)
+    except Exception:
+        # Sessions without JVM access (Spark Connect) can still check local paths.
+        return os.path.exists(_local(path))
     return bool(fs.exists(p))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_path(spark, path)
+    try:
+        fs, p = _hadoop_path(spark, path)
+    except Exception:
+        return os.path.isfile(_local(path))
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
