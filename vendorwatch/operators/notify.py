@@ -1,7 +1,7 @@
 """Notification dataflow: normalise, triage, route, explode recipients and render.
 
-The reference workflow handles one report row and one recipient at a time;
-here the whole report is one DataFrame and every step is a column expression,
+Instead of handling one report row and one recipient at a time, the whole
+report is one DataFrame and every step is a column expression,
 so a run is a handful of narrow stages plus one small window for duplicate
 ordinals.
 """
