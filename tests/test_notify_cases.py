@@ -165,3 +165,15 @@ def test_rendered_bodies_follow_the_variant(spark, scratch):
     for seller, body in (("b1", b1), ("b2", b2), ("b3", b3)):
         assert body.count("<img ") == 1 and f"id={ids[seller]}" in body
     assert text["b1"].startswith("Dear <Both & Co>,") and "final warning" in text["b2"]
+
+
+def test_run_keeps_existing_ledger_rows(spark, scratch):
+    from vendorwatch.schemas import TRACKING
+
+    folder = write_tables(spark, scratch + "/in", {"report": [report_row("k1", "Send First Warning", "k1@example.com")]})
+    paths = {k: f"{scratch}/{k}" for k in ("outbox", "tracking", "notices")}
+    earlier = [("old-id", "old@example.com", "k0", "Send Last Warning", SEND, None, False, 0)]
+    spark.createDataFrame(earlier, TRACKING).write.parquet(paths["tracking"])
+    nj.notification_run(spark, folder, SEND, paths=paths).collect()
+    ids = sorted(r.tracking_id for r in spark.read.parquet(paths["tracking"]).collect())
+    assert len(ids) == 2 and "old-id" in ids
