@@ -5,6 +5,7 @@ All sellers, names and addresses below are made up for the tests.
 
 from __future__ import annotations
 
+import os
 import random
 from datetime import date, timedelta
 
@@ -222,4 +223,5 @@ def test_intake_splits_every_row(spark, scratch):
     accepted = sj.kpi_snapshot_intake(spark, folder, out_dir=scratch + "/out").collect()
     quarantined = sj.quarantined_snapshots(spark, folder, out_dir=scratch + "/out").collect()
     assert [r.seller_id for r in accepted] == ["a", "a"]
+    assert os.path.isdir(f"{scratch}/out/intake=accepted/date_kpi={ANCHOR.isoformat()}")
     assert sorted(repr(r.seller_id) for r in quarantined) == sorted([repr(None), repr("  ")])
