@@ -71,16 +71,15 @@ def parse_requests(requests: DataFrame, display_tz: str, default_status: str = "
 
 
 def route_requests(requests: DataFrame, display_tz: str) -> DataFrame:
-    """Typed requests, one per event ID.
+    """Typed requests, one per event ID (repeated deliveries of an event ID are copies).
 
-    The raw log is de-duplicated by event ID before parsing. Parsing then runs
-    once per event as a projection after the shuffle (where repeated
-    sub-expressions are shared), instead of being pushed below the
-    de-duplication as a filter into the scan, and the exchange beneath is the
-    same for every consumer of the log.
+    The log is parsed in the scan stage and then de-duplicated by event ID. The
+    `kind` filters of the consumers cannot move below the de-duplication, so
+    every consumer of the log within a job shares one exchange, and the parse
+    runs once.
     """
-    events = requests.select("seq", "ts", "query").dropDuplicates(["seq"])
-    return parse_requests(events, display_tz).select(*ROUTED_COLUMNS)
+    parsed = parse_requests(requests.select("seq", "ts", "query"), display_tz)
+    return parsed.dropDuplicates(["seq"]).select(*ROUTED_COLUMNS)
 
 
 def open_counts(opens: DataFrame) -> DataFrame:
