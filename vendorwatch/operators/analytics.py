@@ -157,13 +157,14 @@ def history_rows(search_ids: DataFrame, tracking: DataFrame, notices: DataFrame,
     numbered = group_position(
         messages.unionByName(notice_rows),
         ["search_id", "source"],
+        [-F.unix_date(F.to_date("send_ts"))],
         [F.col("send_ts").desc(), F.col("tie_text").asc(), F.col("tie_number").asc()],
         "position",
     )
     return numbered.select(
         "search_id",
         "source",
-        "position",
+        F.col("position").cast("int").alias("position"),
         "email_type",
         local_timestamp_text(F.col("send_ts"), tz).alias("send_time"),
         "open_time",

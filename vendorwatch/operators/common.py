@@ -2,38 +2,34 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def group_position(df: DataFrame, groups: list[str], order: list[Column], name: str = "position") -> DataFrame:
+def group_position(
+    df: DataFrame, groups: list[str], lead: list[Column], order: list[Column], name: str = "position"
+) -> DataFrame:
     """Number rows 1..n within each group in a total order, exactly and without hot groups.
 
     A window per group would put a group holding a large share of the rows into
-    one task. Instead the rows are range-partitioned on (group, order), so the
-    sampled boundaries split a large group across partitions; each partition
-    numbers its own chunk of every group, and a small table with one row per
-    partition and group supplies the offsets (the sizes of the group's chunks in
-    earlier partitions).
-    """
-    group_cols = [F.col(g) for g in groups]
-    ranged = df.repartitionByRange(*group_cols, *order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *groups).orderBy(*order)))
-    chunks = local.groupBy("_pid", *groups).agg(F.max("_local").alias("_n"))
-    earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = chunks.select("_pid", *groups, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    numbered = local.join(offsets, on=["_pid", *groups], how="inner") if groups else local.join(
-        F.broadcast(offsets), on="_pid", how="inner"
-    )
-    return numbered.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_pid", "_local", "_offset")
-
-
-def ordered_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Number rows 1..n in a total order without funnelling them into one task.
-
-    The offset table has one row per shuffle partition, so it is broadcast.
+    one task. `lead` cuts a group into buckets that depend on row values alone:
+    its ascending values must agree with the start of `order`. Rows are numbered
+    within their bucket, and a table with one row per bucket supplies how many
+    rows of the group come before it. Positions are long.
     """
-    return group_position(df, [], order, name)
+    keys = [f"_lead_{i}" for i in range(len(lead))]
+    keyed = df.withColumns(dict(zip(keys, lead)))
+    counts = keyed.groupBy(*groups, *keys).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*groups).orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    offsets = counts.select(*[F.col(c).alias(f"_of_{c}") for c in groups + keys], before.alias("_before"))
+    local = keyed.withColumn("_local", F.row_number().over(Window.partitionBy(*groups, *keys).orderBy(*order)))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in groups + keys])
+    numbered = local.join(offsets, same, "inner")
+    return numbered.withColumn(name, F.col("_before") + F.col("_local")).select(*df.columns, name)
 
 
 def unpivot_metrics(df: DataFrame, id_cols: list[str], metrics: list[str], fields: dict[str, str]) -> DataFrame:

@@ -240,16 +240,26 @@ def report_rows(state: DataFrame, sellers: DataFrame, contacts: DataFrame, polic
     )
 
 
-def priority_order(prefix: list[Column] | None = None) -> list[Column]:
-    """Report order: action rank, metrics failing, longest streak, rates, then the rest."""
-    failing = sum(
+def _failing() -> Column:
+    """How many metrics of a report row fail now."""
+    return sum(
         F.when(F.col(c).isin(ALERTING, CRITICAL), F.lit(1)).otherwise(F.lit(0))
         for c in ("defective_30d_label", "appearance_issue_label")
     )
+
+
+def priority_lead() -> list[Column]:
+    """The first values of `priority_order`, ascending and fine enough to cut a report into buckets."""
+    streak = F.greatest("consecutive_defective_weeks", "consecutive_appearance_weeks")
+    return [action_rank(F.col("final_email_action")), -_failing(), -streak, -F.col("defective_rate_30d")]
+
+
+def priority_order(prefix: list[Column] | None = None) -> list[Column]:
+    """Report order: action rank, metrics failing, longest streak, rates, then the rest."""
     used = {"final_email_action", "seller_id", "email", "defective_rate_30d", "appearance_issue_rate_30d"}
     order = list(prefix or []) + [
         action_rank(F.col("final_email_action")).asc(),
-        failing.desc(),
+        _failing().desc(),
         F.greatest("consecutive_defective_weeks", "consecutive_appearance_weeks").desc(),
         F.col("defective_rate_30d").desc(),
         F.col("appearance_issue_rate_30d").desc(),

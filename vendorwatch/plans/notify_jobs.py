@@ -22,7 +22,7 @@ from vendorwatch.config import (
     Policy,
 )
 from vendorwatch.functions.text import is_valid_email, split_addresses
-from vendorwatch.operators.common import ordered_position
+from vendorwatch.operators.common import group_position
 from vendorwatch.operators.notify import (
     READY,
     action_routes,
@@ -47,6 +47,12 @@ from vendorwatch.sources.sinks import append_new_keys, ensure_table
 from vendorwatch.sources.tables import read_table
 
 
+#: Report rows numbered by one task; recipients of a row stay together.
+ROWS_PER_BUCKET = 10_000
+#: What makes a notice the same one whenever its run is repeated.
+NOTICE_KEY = ["tracking_id", "recipient_pos"]
+
+
 def _report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report with its stored row order as `report_row` (increasing with file order)."""
     return read_table(spark, tables_dir, "report").withColumn("report_row", F.monotonically_increasing_id())
@@ -197,11 +203,13 @@ def _notice_rows(messages: DataFrame, send_ts: datetime) -> DataFrame:
     """One notice per valid recipient; notice_seq orders by report row, then recipient.
 
     notice_seq = send minute x 2^32 + dense position within the run, so runs at
-    different times never collide and a rerun reproduces the same values.
+    different times never collide. The message and recipient that a notice belongs
+    to are stored with it, so a retry at any time knows which notices exist.
     """
     ready = messages.filter(F.col("outcome") == F.lit(READY))
     recipients = explode_recipients(ready)
-    numbered = ordered_position(recipients, [F.col("report_row").asc(), F.col("recipient_pos").asc()], "run_position")
+    bucket = F.floor(F.col("report_row") / ROWS_PER_BUCKET)
+    numbered = group_position(recipients, [], [bucket], [F.col("report_row"), F.col("recipient_pos")], "run_position")
     minute = int(send_ts.timestamp() // 60)
     return numbered.select(
         "seller_id",
@@ -220,6 +228,8 @@ def _notice_rows(messages: DataFrame, send_ts: datetime) -> DataFrame:
         F.lit("").alias("notes"),
         F.col("final_email_action").alias("email_type"),
         (F.lit(minute * (1 << 32)) + F.col("run_position")).cast("long").alias("notice_seq"),
+        "tracking_id",
+        "recipient_pos",
     )
 
 
@@ -255,8 +265,8 @@ def notice_ledger_rows(
 ) -> DataFrame:
     """Append one notice row per valid recipient, partitioned by type, and return them."""
     rows = _notice_rows(_staged_messages(spark, tables_dir, send_ts, settings), send_ts).checkpoint(eager=True)
-    append_new_keys(rows, ledger_paths(spark, tables_dir)["notices"], ["notice_seq"], partition_by=["email_type"])
-    return rows
+    append_new_keys(rows, ledger_paths(spark, tables_dir)["notices"], NOTICE_KEY, partition_by=["email_type"])
+    return rows.select(*NOTICES.fieldNames())
 
 
 def notification_run(
@@ -283,7 +293,7 @@ def notification_run(
         return counters.select(*SUMMARY_COUNTERS)
     messages = with_tracking_ids(triaged.filter(is_message(triaged)), settings).checkpoint(eager=True)
     append_new_keys(_tracking_rows(messages, send_ts), paths["tracking"], ["tracking_id"])
-    append_new_keys(_notice_rows(messages, send_ts), paths["notices"], ["notice_seq"], partition_by=["email_type"])
+    append_new_keys(_notice_rows(messages, send_ts), paths["notices"], NOTICE_KEY, partition_by=["email_type"])
     append_new_keys(_outbox_rows(messages, settings, policy, send_ts), paths["outbox"], ["tracking_id", "recipient_pos"])
     return counters.select(*SUMMARY_COUNTERS)
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from vendorwatch.config import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from vendorwatch.functions.dates import anchor_monday, anchor_monday_py, is_monday, period_label, week_label
 from vendorwatch.functions.ids import display_id, trim_ws
-from vendorwatch.operators.common import ordered_position, unpivot_metrics
+from vendorwatch.operators.common import group_position, unpivot_metrics
 from vendorwatch.operators.scoring import (
     SELLER_ATTRIBUTES,
+    priority_lead,
     priority_order,
     report_rows,
     seller_dimension,
@@ -319,8 +320,8 @@ def seller_status_timeline(spark: SparkSession, tables_dir: str, policy: Policy
 def report_priority(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Position of every report row in the report's priority order."""
     rows = _report_for(spark, tables_dir, _current_state(spark, tables_dir, as_of, policy), policy).select(*REPORT_COLUMNS)
-    numbered = ordered_position(rows, priority_order(), "position")
-    return numbered.select("position", "seller_id", "email", "final_email_action")
+    numbered = group_position(rows, [], priority_lead(), priority_order(), "position")
+    return numbered.select(F.col("position").cast("int").alias("position"), "seller_id", "email", "final_email_action")
 
 
 def display_ids(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
