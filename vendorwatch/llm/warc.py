@@ -8,6 +8,7 @@ lost; the blank lines that end a record are the writer's line separator.
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from vendorwatch.llm.tables import read_columns, run_folder
 
 END = "\r\n"
+GZIP = b"\x1f\x8b"
 RECORD = (
     "record_id string, type string, target_uri string, concurrent_to array<string>, refers_to string, "
     "payload_digest string, payload_bytes long, fields map<string,string>, payload binary"
@@ -101,7 +103,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, reco
     )
     rows.select(F.explode(F.array(request, response, metadata)).alias("value")).write.option("lineSep", END * 2).option(
         "maxRecordsPerFile", records_per_file
-    ).text(path)
+    ).text(path, compression="gzip")
 
 
 def parse_records(content: bytes) -> Iterator[tuple[list[tuple[str, str]], memoryview]]:
@@ -124,7 +126,7 @@ def fields_of(lines: bytes) -> dict[str, str]:
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
-    """The records of uncompressed archives, each file read by one task.
+    """The records of archives, gzipped or not, each file read by one task.
 
     Returns the columns of `RECORD`. `payload` has the HTTP body, or is null for
     other records and where `payloads` is false. `payload_bytes` is the length
@@ -139,8 +141,10 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
         )
         for batch in batches:
             for content in batch.column("content"):
-                rows = []
-                for pairs, block in parse_records(content.as_py()):
+                data, rows = content.as_py(), []
+                if data.startswith(GZIP):
+                    data = gzip.decompress(data)
+                for pairs, block in parse_records(data):
                     head, size, body, fields = dict(pairs), None, None, {}
                     if head.get("content-type", "").startswith("application/http"):
                         top = bytes(block[: 1 << 16]).partition(b"\r\n\r\n")[0]
