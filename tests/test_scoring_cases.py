@@ -5,9 +5,9 @@ All sellers, names and addresses below are made up for the tests.
 
 from __future__ import annotations
 
-import os
 import random
 from datetime import date, timedelta
+from glob import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from vendorwatch.config import Policy
 from vendorwatch.functions.dates import anchor_monday, period_label, week_label
 from vendorwatch.functions.ids import display_id, trim_ws
 from vendorwatch.plans import scoring_jobs as sj
+from vendorwatch.schemas import REPORT
+from vendorwatch.sources.sinks import current_rows
 
 ANCHOR = date(2025, 6, 16)
 POLICY = Policy(tracking_start=date(2025, 3, 10))
@@ -212,8 +214,9 @@ def test_backfill_rows_equal_weekly_report(spark, streak_dir, scratch):
     assert a == b
     # Rewriting one anchor replaces only its partition.
     before = backfill.groupBy("date_kpi").count().collect()
-    sj.escalation_backfill(spark, streak_dir, anchors=[ANCHOR], policy=POLICY, out_dir=scratch)
-    after = spark.read.parquet(scratch).groupBy("date_kpi").count().collect()
+    again = sj.escalation_backfill(spark, streak_dir, anchors=[ANCHOR], policy=POLICY, out_dir=scratch)
+    assert {r.date_kpi for r in again.collect()} == {ANCHOR}
+    after = current_rows(spark, scratch, REPORT, ["date_kpi"]).groupBy("date_kpi").count().collect()
     assert sorted(before) == sorted(after)
 
 
@@ -223,5 +226,5 @@ def test_intake_splits_every_row(spark, scratch):
     accepted = sj.kpi_snapshot_intake(spark, folder, out_dir=scratch + "/out").collect()
     quarantined = sj.quarantined_snapshots(spark, folder, out_dir=scratch + "/out").collect()
     assert [r.seller_id for r in accepted] == ["a", "a"]
-    assert os.path.isdir(f"{scratch}/out/intake=accepted/date_kpi={ANCHOR.isoformat()}")
+    assert glob(f"{scratch}/out/rows/version=*/intake=accepted/date_kpi={ANCHOR.isoformat()}")
     assert sorted(repr(r.seller_id) for r in quarantined) == sorted([repr(None), repr("  ")])

@@ -76,7 +76,7 @@ def recent_engagement_totals(tracking: DataFrame, now: datetime, days: int) -> D
     """Sent, opened and open rate over messages sent strictly after now - days."""
     recent = F.col("send_ts") > F.timestamp_add("DAY", F.lit(-days), F.lit(now))
     opened = F.coalesce(F.col("opened"), F.lit(False))
-    agg = tracking.agg(F.count_if(recent).alias("sent"), F.count_if(recent & opened).alias("opened"))
+    agg = tracking.filter(recent).agg(F.count(F.lit(1)).alias("sent"), F.count_if(opened).alias("opened"))
     return agg.select("sent", "opened", ratio_percent_text(F.col("opened"), F.col("sent")).alias("open_rate"))
 
 

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendorwatch.config import DEFAULT_MESSAGES, DEFAULT_POLICY, DEFAULT_STATS_TIME, MessageSettings, Policy
-from vendorwatch.functions.ids import trim_ws
+from vendorwatch.functions.ids import loose_id_key, trim_ws
 from vendorwatch.operators.analytics import (
     engagement_per_type,
     engagement_totals,
     follow_up_links,
+    follow_up_state,
     funnel,
     history_rows,
     latency_by_type,
@@ -58,11 +59,21 @@ def seller_lookup(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT
 
 
 def seller_history(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Message and notice timelines of each looked-up seller, newest first."""
+    """Message and notice timelines of each looked-up seller, newest first.
+
+    The ledgers are reduced to the looked-up sellers before events are folded in.
+    """
+    search_ids = _search_ids(spark, tables_dir, policy)
+    sellers = search_ids.select(loose_id_key(F.col("search_id")).alias("_seller"))
+
+    def of_sellers(ledger: str) -> DataFrame:
+        rows = read_table(spark, tables_dir, ledger)
+        return rows.join(sellers, loose_id_key(F.col("seller_id")) == F.col("_seller"), "left_semi")
+
     return history_rows(
-        _search_ids(spark, tables_dir, policy),
-        tracking_state(spark, tables_dir, policy),
-        notice_state(spark, tables_dir, policy),
+        search_ids,
+        tracking_state(spark, tables_dir, policy, of_sellers("tracking")),
+        notice_state(spark, tables_dir, policy, of_sellers("notices")),
         policy.display_tz,
     )
 
@@ -76,9 +87,8 @@ def follow_up_queue(
 
 def follow_up_summary(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Notices per type and follow-up state, with distinct sellers and the oldest send time."""
-    state = notice_state(spark, tables_dir, policy)
-    queue = follow_up_links(state, DEFAULT_MESSAGES.base_url).join(state.select("notice_seq", "send_ts"), on="notice_seq")
-    return queue.groupBy("email_type", "follow_up_state").agg(
+    notices = notice_state(spark, tables_dir, policy).withColumn("follow_up_state", follow_up_state())
+    return notices.groupBy("email_type", "follow_up_state").agg(
         F.count(F.lit(1)).alias("notices"),
         F.count_distinct(trim_ws("seller_id")).alias("sellers"),
         F.min("send_ts").alias("oldest_send_ts"),

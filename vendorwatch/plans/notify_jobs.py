@@ -44,7 +44,7 @@ from vendorwatch.plans.scoring_jobs import weekly_report_rows
 from vendorwatch.schemas import NOTICES, OUTBOX, OUTBOX_COLUMNS, SUMMARY_COUNTERS, TRACKING
 from vendorwatch.session import job_dir
 from vendorwatch.sources.sinks import append_new_keys, ensure_table
-from vendorwatch.sources.tables import read_table
+from vendorwatch.sources.tables import read_table, read_table_or_empty
 
 
 #: Report rows numbered by one task; recipients of a row stay together.
@@ -53,17 +53,18 @@ ROWS_PER_BUCKET = 10_000
 NOTICE_KEY = ["tracking_id", "recipient_pos"]
 
 
-def _report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _report(spark: SparkSession, tables_dir: str, report: DataFrame | None = None) -> DataFrame:
     """The report with its stored row order as `report_row` (increasing with file order)."""
-    return read_table(spark, tables_dir, "report").withColumn("report_row", F.monotonically_increasing_id())
+    rows = read_table(spark, tables_dir, "report") if report is None else report
+    return rows.withColumn("report_row", F.monotonically_increasing_id())
 
 
-def _normalized(spark, tables_dir, run_date: date) -> DataFrame:
-    return normalize_report(_report(spark, tables_dir), run_date)
+def _normalized(spark, tables_dir, run_date: date, report: DataFrame | None = None) -> DataFrame:
+    return normalize_report(_report(spark, tables_dir, report), run_date)
 
 
-def _triaged(spark, tables_dir, run_date: date) -> DataFrame:
-    return triage(_normalized(spark, tables_dir, run_date))
+def _triaged(spark, tables_dir, run_date: date, report: DataFrame | None = None) -> DataFrame:
+    return triage(_normalized(spark, tables_dir, run_date, report))
 
 
 def _messages(spark, tables_dir, run_date: date, settings: MessageSettings) -> DataFrame:
@@ -276,9 +277,13 @@ def notification_run(
     settings: MessageSettings = DEFAULT_MESSAGES,
     policy: Policy = DEFAULT_POLICY,
     paths: dict[str, str] | None = None,
+    report: DataFrame | None = None,
 ) -> DataFrame:
     """The weekly notify job; returns the run counters as one row.
 
+    It sends from the table `report`, or from the given rows, such as those of
+    `scoring_jobs.current_report`.
+
     Creates the ledgers when absent, appends tracking rows (one per message),
     notice rows and outbox rows (one per valid recipient), skipping keys that a
     previous run stored. An empty report writes nothing and returns zeros.
@@ -287,7 +292,7 @@ def notification_run(
     ensure_table(spark, paths["tracking"], TRACKING)
     ensure_table(spark, paths["notices"], NOTICES, partition_by=["email_type"])
     ensure_table(spark, paths["outbox"], OUTBOX)
-    triaged = _triaged(spark, tables_dir, send_ts.date())
+    triaged = _triaged(spark, tables_dir, send_ts.date(), report)
     counters = dispatch_counters(triaged).checkpoint(eager=True)
     if counters.first()["processed"] == 0:
         return counters.select(*SUMMARY_COUNTERS)
@@ -298,6 +303,16 @@ def notification_run(
     return counters.select(*SUMMARY_COUNTERS)
 
 
+def sent_messages(spark: SparkSession, tables_dir: str, paths: dict[str, str] | None = None) -> DataFrame:
+    """The tracking ledger that the notify jobs append to; empty before the first run."""
+    return read_table_or_empty(spark, (paths or ledger_paths(spark, tables_dir))["tracking"], TRACKING)
+
+
+def sent_notices(spark: SparkSession, tables_dir: str, paths: dict[str, str] | None = None) -> DataFrame:
+    """The notice ledger that the notify jobs append to; empty before the first run."""
+    return read_table_or_empty(spark, (paths or ledger_paths(spark, tables_dir))["notices"], NOTICES)
+
+
 def report_contact_gaps(
     spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from vendorwatch.config import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from vendorwatch.functions.dates import anchor_monday, anchor_monday_py, is_monday, period_label, week_label
@@ -22,7 +23,7 @@ from vendorwatch.operators.scoring import (
 )
 from vendorwatch.schemas import KPI_SNAPSHOTS, REPORT, REPORT_COLUMNS
 from vendorwatch.session import job_dir
-from vendorwatch.sources.sinks import replace_partitions
+from vendorwatch.sources.sinks import add_version, covered_parts, current_rows
 from vendorwatch.sources.tables import read_table
 
 __all__ = [
@@ -234,10 +235,17 @@ def _report_for(spark, tables_dir, state: DataFrame, policy: Policy) -> DataFram
 
 
 def report_table_path(spark: SparkSession, tables_dir: str) -> str:
-    """The partitioned report table (one partition per anchor date) that the report jobs write."""
+    """The report table (one partition per anchor date) that the report jobs write."""
     return job_dir(spark, "escalation_report", tables_dir)
 
 
+def current_report(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """The stored report of the anchor week, as its newest run left it, in priority order."""
+    stored = current_rows(spark, out_dir or report_table_path(spark, tables_dir), REPORT, ["date_kpi"])
+    week = stored.filter(F.col("date_kpi") == F.lit(anchor_monday_py(as_of)))
+    return week.select(*REPORT_COLUMNS).orderBy(*priority_order())
+
+
 def weekly_report_rows(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The report rows of one anchor week, computed but not written, in priority order."""
     rows = _report_for(spark, tables_dir, _current_state(spark, tables_dir, as_of, policy), policy)
@@ -250,13 +258,13 @@ def weekly_escalation_report(
     """Write the 20-column report of the anchor week and return it in priority order.
 
     The report table is partitioned by date_kpi; writing a week replaces only
-    that week's partition.
+    that week, also when nobody is listed any more.
     """
     anchor = anchor_monday_py(as_of)
     path = out_dir or report_table_path(spark, tables_dir)
     rows = _report_for(spark, tables_dir, _current_state(spark, tables_dir, as_of, policy), policy).select(*REPORT_COLUMNS)
-    replace_partitions(rows, path, ["date_kpi"])
-    stored = spark.read.schema(REPORT).parquet(path).filter(F.col("date_kpi") == F.lit(anchor))
+    week = spark.range(1).select(F.lit(anchor).alias("date_kpi"))
+    stored = add_version(rows, path, ["date_kpi"], ["date_kpi"], week)
     return stored.select(*REPORT_COLUMNS).orderBy(*priority_order())
 
 
@@ -271,7 +279,8 @@ def escalation_backfill(
 
     One pass computes every anchor: the streak window only looks backwards, so
     the row of each Monday is exactly that week's report state. With `anchors`
-    given, only those weeks are recomputed and their partitions replaced.
+    given, only those weeks are recomputed, replaced and returned; without, all
+    stored weeks are replaced.
     """
     path = out_dir or report_table_path(spark, tables_dir)
     until = max(anchors) if anchors else None
@@ -279,10 +288,12 @@ def escalation_backfill(
     if anchors:
         state = state.filter(F.col("date_kpi").isin([F.lit(a) for a in anchors]))
     rows = _report_for(spark, tables_dir, state, policy).select(*REPORT_COLUMNS)
-    replace_partitions(rows, path, ["date_kpi"])
-    stored = spark.read.schema(REPORT).parquet(path)
     if anchors:
-        stored = stored.filter(F.col("date_kpi").isin([F.lit(a) for a in anchors]))
+        weeks = spark.createDataFrame([(a,) for a in sorted(set(anchors))], "date_kpi date")
+    else:
+        stored_weeks = covered_parts(spark, path, REPORT, ["date_kpi"]).select("date_kpi")
+        weeks = stored_weeks.union(state.select("date_kpi")).distinct()
+    stored = add_version(rows, path, ["date_kpi"], ["date_kpi"], weeks)
     return stored.select(*REPORT_COLUMNS).orderBy(*priority_order([F.col("date_kpi").asc()]))
 
 
@@ -336,9 +347,9 @@ def kpi_snapshot_intake(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
     Rows whose ID is NULL or blank go, unchanged, to the quarantine part; all
     others keep every column with the trimmed ID. One scan and one write serve
-    both parts: the output is partitioned by intake status and date, and each
-    status folder is a table of its own. Rewriting a day replaces only its
-    partitions.
+    both parts: the output is partitioned by intake status and date. Loading a day
+    again replaces both of its parts. Rows are dealt out by day before the write,
+    and Spark splits large days, so a day gets few files however many tasks read it.
     """
     root = out_dir or job_dir(spark, "kpi_intake", tables_dir)
     raw = _kpi(spark, tables_dir)
@@ -348,12 +359,13 @@ def kpi_snapshot_intake(spark: SparkSession, tables_dir: str, out_dir: str | Non
         *[F.when(accepted, trimmed).otherwise(F.col("seller_id")).alias(c) if c == "seller_id" else F.col(c) for c in raw.columns],
         F.when(accepted, F.lit("accepted")).otherwise(F.lit("quarantined")).alias("intake"),
     )
-    replace_partitions(staged, root, ["intake", "date_kpi"])
-    return spark.read.schema(KPI_SNAPSHOTS).parquet(f"{root}/intake=accepted").select(*KPI_SNAPSHOTS.fieldNames())
+    stored = add_version(staged.hint("rebalance", "intake", "date_kpi"), root, ["intake", "date_kpi"], ["date_kpi"])
+    return stored.filter(F.col("intake") == F.lit("accepted")).select(*KPI_SNAPSHOTS.fieldNames())
 
 
 def quarantined_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The quarantine part written by kpi_snapshot_intake."""
+    """Of every loaded day, the rows that kpi_snapshot_intake put in quarantine when it last loaded the day."""
     root = out_dir or job_dir(spark, "kpi_intake", tables_dir)
-    return spark.read.schema(KPI_SNAPSHOTS).parquet(f"{root}/intake=quarantined").select(*KPI_SNAPSHOTS.fieldNames())
+    stored = current_rows(spark, root, StructType([*KPI_SNAPSHOTS.fields, StructField("intake", StringType())]), ["date_kpi"])
+    return stored.filter(F.col("intake") == F.lit("quarantined")).select(*KPI_SNAPSHOTS.fieldNames())
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from vendorwatch.config import DEFAULT_POLICY, Policy
 from vendorwatch.operators.tracking import (
-
     REJECTED_KINDS,
     UPDATE,
     apply_opens,
@@ -18,7 +17,8 @@ from vendorwatch.operators.tracking import (
     unknown_open_ids,
 )
 from vendorwatch.session import job_dir
-from vendorwatch.sources.sinks import write_table
+from vendorwatch.schemas import ROUTED_REQUESTS
+from vendorwatch.sources.sinks import add_version, current_rows
 from vendorwatch.sources.tables import read_table
 
 
@@ -31,29 +31,44 @@ def request_routing(spark: SparkSession, tables_dir: str, policy: Policy = DEFAU
     """Route the request log and write errors and unrecognised requests to a reject table."""
     routed = routed_requests(spark, tables_dir, policy)
     root = out_dir or job_dir(spark, "request_routing", tables_dir)
-    stored = write_table(routed, f"{root}/routed")
-    write_table(stored.filter(F.col("kind").isin(*REJECTED_KINDS)), f"{root}/rejects")
+    stored = add_version(routed, f"{root}/routed", [], [])
+    add_version(stored.filter(F.col("kind").isin(*REJECTED_KINDS)), f"{root}/rejects", [], [])
     return stored
 
 
 def rejected_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     root = out_dir or job_dir(spark, "request_routing", tables_dir)
-    return spark.read.parquet(f"{root}/rejects")
+    return current_rows(spark, f"{root}/rejects", ROUTED_REQUESTS, [])
+
+
+def tracking_state(
+    spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY, tracking: DataFrame | None = None
+) -> DataFrame:
+    """The tracking ledger (or the given rows of one) after every open event in the request log."""
+    ledger = read_table(spark, tables_dir, "tracking") if tracking is None else tracking
+    return apply_opens(ledger, routed_requests(spark, tables_dir, policy))
 
 
-def tracking_state(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The tracking ledger after every open event in the request log."""
-    return apply_opens(read_table(spark, tables_dir, "tracking"), routed_requests(spark, tables_dir, policy))
+def notice_state(
+    spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY, notices: DataFrame | None = None
+) -> DataFrame:
+    """The notice ledger (or the given rows of one) after every applied response update in the request log.
 
+    An update goes to the oldest notice of its type and seller, so given rows must
+    hold all notices of every seller that they hold any of.
+    """
+    ledger = read_table(spark, tables_dir, "notices") if notices is None else notices
+    return apply_responses(ledger, routed_requests(spark, tables_dir, policy))
 
-def notice_state(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The notice ledger after every applied response update in the request log."""
-    return apply_responses(read_table(spark, tables_dir, "notices"), routed_requests(spark, tables_dir, policy))
 
+def open_tracking(
+    spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY, tracking: DataFrame | None = None
+) -> DataFrame:
+    """Fold pixel opens into the tracking ledger: first open time, opened flag and views.
 
-def open_tracking(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Fold pixel opens into the tracking ledger: first open time, opened flag and views."""
-    return tracking_state(spark, tables_dir, policy)
+    `tracking` takes the ledger that the notify jobs append to (`notify_jobs.sent_messages`).
+    """
+    return tracking_state(spark, tables_dir, policy, tracking)
 
 
 def unknown_opens(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -68,9 +83,11 @@ def response_targets(spark: SparkSession, tables_dir: str, policy: Policy = DEFA
     return classify_responses(updates, firsts).select("seq", "target_notice_seq", "outcome")
 
 
-def response_tracking(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Fold seller responses into the notice ledger."""
-    return notice_state(spark, tables_dir, policy)
-
-
+def response_tracking(
+    spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY, notices: DataFrame | None = None
+) -> DataFrame:
+    """Fold seller responses into the notice ledger.
 
+    `notices` takes the ledger that the notify jobs append to (`notify_jobs.sent_notices`).
+    """
+    return notice_state(spark, tables_dir, policy, notices)

@@ -116,6 +116,10 @@ ROUTED_REQUESTS = _schema(
 )
 ROUTED_COLUMNS = [f.name for f in ROUTED_REQUESTS.fields]
 
+#: Per notice, the applied response update that is latest.
+WINNING_UPDATES = _schema(("notice_seq", L), ("win", _schema(("ts", T), ("seq", L), ("status", S), ("notes", S))))
+REJECTED_UPDATES = _schema(("ts", T), ("seq", L), ("status", S), ("notes", S), ("email_type", S), ("outcome", S))
+
 OUTBOX = _schema(
     ("tracking_id", S),
     ("recipient_pos", I),
