@@ -144,6 +144,16 @@ def test_benchmark_windows_match_a_plain_search(spark, docs, texts):
     assert rows[5, 0] == rows[6, 0] == rows[None, 0] == rows[10, 20_000] == (0, [])
 
 
+def test_rows_with_equal_ids_are_judged_by_their_own_text(spark):
+    passage = prose(1, 60)
+    rows = [(None, passage, "a"), (None, prose(2, 60), "b"), (5, passage, "c"), (5, prose(3, 60), "d"), (6, None, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, version string")
+    items = spark.createDataFrame([(1, " ".join(passage.split()[5:30]))], "item_id long, text string")
+    left = decontamination.remove_contaminated(docs, items)
+    assert left.columns == docs.columns
+    assert sorted(r.version for r in left.collect()) == ["b", "d", "e"]
+
+
 def test_large_benchmarks_are_shuffled_with_equal_results(spark, docs, monkeypatch):
     items = spark.createDataFrame([(1, " ".join(prose(1, 200).split()[5:30])), (2, "short words")], "item_id long, text string")
     sent = by_text(decontamination.find_items(docs, items).collect())

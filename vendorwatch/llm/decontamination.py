@@ -60,9 +60,10 @@ def find_items(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
     """Words of each document inside occurrences of benchmark windows, and the items they belong to.
 
     `docs` has doc_id and text, `items` item_id and text. Returns one row per
-    input row: doc_id, n_words, n_hit and items (sorted ids). Rows that repeat an
-    id and its text get equal results, null ids included. Null and empty texts
-    have no words; neither they nor items without words match anything.
+    input row: doc_id, version (a hash of its text), n_words, n_hit and items
+    (sorted ids). Rows that repeat an id and its text get equal results, null ids
+    included. Null and empty texts have no words; neither they nor items without
+    words match anything.
     """
     small = (items.agg(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 0) <= BROADCAST_BYTES
     hint = F.broadcast if small else lambda df: df
@@ -93,7 +94,11 @@ def find_items(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
     same = sized["doc_id"].eqNullSafe(hits["doc_id"]) & (sized["version"] == hits["version"])
     no_items = F.array().cast(hits.schema["items"].dataType)
     return sized.join(hits, same, "left").select(
-        sized["doc_id"], "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", no_items).alias("items")
+        sized["doc_id"],
+        sized["version"],
+        "n_words",
+        F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.coalesce("items", no_items).alias("items"),
     )
 
 
@@ -102,9 +107,10 @@ def remove_contaminated(docs: DataFrame, items: DataFrame, size: int = 10) -> Da
 
     Rows are matched by id and text, so a null id or a repeated id is judged by its own text.
     """
-    tagged = docs.select(F.struct("*").alias("row"), "doc_id", "text")
-    bad = find_items(docs, items, size)
-    return tagged.join(bad.filter("n_hit > 0"), tagged["doc_id"].eqNullSafe(bad["doc_id"]), "left_anti").select("row.*")
+    tagged = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("version"))
+    bad = find_items(docs, items, size).filter("n_hit > 0")
+    same = tagged["doc_id"].eqNullSafe(bad["doc_id"]) & (tagged["version"] == bad["version"])
+    return tagged.join(bad, same, "left_anti").select("row.*")
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
