@@ -63,6 +63,8 @@ def test_codes_equal_the_library(docs, texts):
     library = sentencepiece.SentencePieceProcessor(model_file=piece_codec.model_in())
     expected = [(i, e := library.encode(t or "", add_eos=True), library.decode(e)) for i, t in texts]
     assert by_text(piece_codec.encode_decode(docs, piece_codec.model_in()).collect()) == by_text(expected)
+    packed = piece_codec.packed_ids(docs, piece_codec.model_in()).collect()
+    assert by_text((i, np.frombuffer(d, "<u2").tolist()) for i, d in packed) == by_text((i, e[:-1]) for i, e, _ in expected)
     digest = piece_codec.coding_digests(docs.filter("doc_id = 10"), piece_codec.model_in()).first()
     ids = next(e for i, e, _ in expected if i == 10)
     assert digest.n_tokens == len(ids)

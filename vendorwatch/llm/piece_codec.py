@@ -100,6 +100,20 @@ def _decoded(table: ChunkTable, numbers: list[int]) -> str:
     return "".join(map(table.decoded.__getitem__, numbers))[1:]
 
 
+def _joined_ids(table: ChunkTable, codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in one array, with an end id behind each text, and where each text starts and ends."""
+    end = [table.processor.eos_id()]
+    used, codes_in_use = np.unique(codes, return_inverse=True)
+    runs = [*map(table.ids.__getitem__, used.tolist()), end]
+    sizes = np.fromiter(map(len, runs), np.int64, len(runs))
+    flat = np.fromiter((i for r in runs for i in r), np.int32, int(sizes.sum()))
+    # The end id follows each text's chunks as one more run.
+    order = np.insert(codes_in_use, np.cumsum(counts), len(used))
+    ids = ragged_take(flat, (np.cumsum(sizes) - sizes)[order], sizes[order])
+    before = np.concatenate([[0], np.cumsum(sizes[order])])
+    return ids, before[np.concatenate([[0], np.cumsum(counts + 1)])]
+
+
 def encode_decode(docs: DataFrame, model_path: str) -> DataFrame:
     """Ids of every whole text, with an end id, and the text that those ids decode to.
 
@@ -110,22 +124,31 @@ def encode_decode(docs: DataFrame, model_path: str) -> DataFrame:
     """
 
     def finish(table: ChunkTable, codes: np.ndarray, counts: np.ndarray) -> list[pa.Array]:
-        end = [table.processor.eos_id()]
-        used, codes_in_use = np.unique(codes, return_inverse=True)
-        runs = [*map(table.ids.__getitem__, used.tolist()), end]
-        sizes = np.fromiter(map(len, runs), np.int64, len(runs))
-        flat = np.fromiter((i for r in runs for i in r), np.int32, int(sizes.sum()))
-        # The end id follows each text's chunks as one more run.
-        order = np.insert(codes_in_use, np.cumsum(counts), len(used))
-        ids = ragged_take(flat, (np.cumsum(sizes) - sizes)[order], sizes[order])
-        before = np.concatenate([[0], np.cumsum(sizes[order])])
-        offsets = before[np.concatenate([[0], np.cumsum(counts + 1)])]
+        ids, offsets = _joined_ids(table, codes, counts)
         texts = [_decoded(table, numbers) for numbers in _per_text(codes, counts)]
         return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)), pa.array(texts, pa.string())]
 
     return _coded(docs, model_path, "ids array<int>, decoded string", finish)
 
 
+def packed_ids(docs: DataFrame, model_path: str) -> DataFrame:
+    """Ids of every whole text as little-endian 16-bit numbers in one binary value, as flat token files hold them.
+
+    Codes texts as `encode_decode` does, with the same rows and defined results,
+    but decodes nothing and leaves out the end id: doc_id, data binary. The
+    model may have no more than 65,536 pieces.
+    """
+
+    def finish(table: ChunkTable, codes: np.ndarray, counts: np.ndarray) -> list[pa.Array]:
+        if table.processor.get_piece_size() > 1 << 16:
+            raise ValueError("the model has more pieces than 16-bit numbers can tell apart")
+        ids, offsets = _joined_ids(table, codes, counts)
+        ids = ids.astype("<u2")
+        return [pa.array([ids[a : b - 1].tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary())]
+
+    return _coded(docs, model_path, "data binary", finish)
+
+
 def coding_digests(docs: DataFrame, model_path: str) -> DataFrame:
     """The token count of every whole text and digests of its ids and its decoded text.
 
