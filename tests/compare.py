@@ -8,7 +8,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["kpi_snapshots", "sellers", "contacts", "report", "tracking", "notices", "requests"]
+TABLES = ["kpi_snapshots", "sellers", "contacts", "report", "tracking", "notices", "requests", "outbox"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -40,7 +40,7 @@ def trimmed_snapshots(kpi: DataFrame) -> DataFrame:
     )
 
 
-def _rows_for(kpi: DataFrame, policy: Policy, until: date | None) -> DataFrame:
+def tracked_snapshots(kpi: DataFrame, policy: Policy, until: date | None) -> DataFrame:
     """Market rows of the tracked Mondays up to `until`, plus `until` itself.
 
     With `until` None every tracked Monday is kept. The bounds are literals, so
@@ -67,7 +67,7 @@ def weekly_sums(kpi: DataFrame, policy: Policy, until: date | None) -> DataFrame
     NULL counts as 0, duplicates and restated rows are summed, and a rate is a
     ratio of sums rounded half up to six places (NULL when nothing was delivered).
     """
-    rows = _rows_for(kpi, policy, until)
+    rows = tracked_snapshots(kpi, policy, until)
     sums = [F.sum(F.coalesce(F.col(policy.delivered_column), F.lit(0))).alias("delivered")]
     sums += [F.sum(F.coalesce(F.col(m.issue_column), F.lit(0))).alias(f"{m.name}_issues") for m in policy.metrics]
     agg = rows.groupBy("seller_id", "date_kpi").agg(*sums)

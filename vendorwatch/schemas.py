@@ -132,6 +132,9 @@ OUTBOX = _schema(
 )
 OUTBOX_COLUMNS = [f.name for f in OUTBOX.fields]
 
+#: The mail queue after many runs, one row per message and recipient.
+MAIL_QUEUE = _schema(("outbox_seq", L), ("queued_ts", T), ("seller_id", S), ("email_type", S), ("recipient", S))
+
 SUMMARY_COUNTERS = ["processed", "sent", "first_warnings", "last_warnings", "suspensions", "errors", "missing_email"]
 
 MATCH_LIST = ArrayType(_schema(("email_type", S), ("send_ts", T)))
@@ -144,4 +147,5 @@ TABLE_SCHEMAS = {
     "tracking": TRACKING,
     "notices": NOTICES,
     "requests": REQUESTS,
+    "outbox": MAIL_QUEUE,
 }
