@@ -93,6 +93,27 @@ def test_near_duplicates_match_all_pairs(spark, docs, texts):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_links_among_many_texts_with_a_common_passage(spark):
+    """Each text adds 36 words of its own to one passage; a pair is similar enough only if it shares four of them."""
+    passage = prose(1, 204)
+    own = {i: [f"n{i if k > 3 else i // 2}x{k}" for k in range(36)] for i in range(600)}
+    docs = spark.createDataFrame([(i, " ".join([passage, *w])) for i, w in own.items()], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert found == {i: i - i % 2 for i in range(600)}
+
+
+def test_every_similar_pair_is_possible(spark, scratch, monkeypatch):
+    monkeypatch.setattr(near_dedup, "SQUARE", 7)
+    chance = random.Random(4)
+    sets = [set(range(1, 41)) - set(chance.sample(range(1, 41), chance.choice([0, 2, 5, 9, 20]))) for _ in range(60)]
+    rows = [(i, i % 50, np.array(sorted(s), np.uint64).tobytes()) for i, s in enumerate(sets)]
+    table = spark.createDataFrame(rows, "id long, component long, shingles binary")
+    found = {(r.a, r.b) for r in near_dedup.possible_pairs(table, 75, f"{scratch}/pairs").collect()}
+    pairs = [(a, b) for a in range(60) for b in range(a + 1, 60) if b - a != 50]
+    similar = {(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    assert similar and similar <= found <= set(pairs)
+
+
 def test_signatures_estimate_similarity():
     values = np.random.default_rng(1).integers(0, 1 << 63, 1500).astype(np.uint64)
     sets = [values[:1000], values[250:1250]]

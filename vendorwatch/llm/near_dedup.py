@@ -5,7 +5,8 @@ get a signature, whose bands put similar texts into common buckets. In a bucket
 each text is compared with one other, the hub, on full sets: links to hubs join
 a group of any size with as many comparisons as it has texts. Texts that share
 a bucket but are still in different groups are then compared with other hubs,
-by the same bands and by longer ones that only close texts share.
+by the same bands and by longer ones that only close texts share. An exact set
+join finds all links that are left between groups with a bucket in common.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from vendorwatch.llm.batches import slices, utf8
+from vendorwatch.llm.batches import ragged_take, slices, utf8
 from vendorwatch.llm.components import connected
 from vendorwatch.llm.shingles import GOLDEN, mixed, shingle_sets, similar, super_minhash
 from vendorwatch.llm.tables import read_columns, run_folder, stored
@@ -29,6 +30,11 @@ SHORT = np.arange(SLOTS).reshape(-1, 4)
 #: Longer bands, of slots drawn at random, for texts that shorter ones left in different groups.
 LONG = np.random.default_rng(5).permuted(np.tile(np.arange(SLOTS), (40, 1)), axis=1)[:, :8]
 
+#: Shingles are counted in this many slots, to put rare ones first; slots that several share only change the order.
+COUNTERS = 1 << 20
+#: Texts with a common shingle are compared in squares of about this many by as many.
+SQUARE = 1000
+
 
 def band_keys(signature: np.ndarray, groups: np.ndarray) -> pa.Array:
     """One bucket key per band of each signature."""
@@ -82,6 +88,107 @@ def hub_pairs(buckets: DataFrame, rank: Column) -> DataFrame:
     return pairs.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
 
 
+def shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How many texts hold the shingles of each slot."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in slices(batches, "shingles"):
+            values = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint64)
+            counts += np.bincount((values % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+    found = sets.select("shingles").mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each text, of which it shares one with every text that is similar enough.
+
+    Takes id, component and shingles. `place` is the shingle's position among all
+    of the text's, rare ones first. `short` marks those that are enough to be
+    found by texts of at least the same size.
+    """
+    sent = sets.sparkSession.sparkContext.broadcast(shingle_counts(sets))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = sent.value
+        for batch in slices(batches, "shingles"):
+            texts = batch.column("shingles").to_pylist()
+            sizes = np.fromiter((len(t) // 8 for t in texts), np.int64, len(texts))
+            values = np.frombuffer(b"".join(texts), np.uint64)
+            held = counts[(values % np.uint64(COUNTERS)).astype(np.int64)]
+            order = np.lexsort((values, held, np.repeat(np.arange(len(sizes)), sizes)))
+            # Similar sets have this many shingles in common at least; the first of them stands before the others.
+            long = sizes + (-percent * sizes // 100) + 1
+            short = sizes + (-2 * percent * sizes // (100 + percent)) + 1
+            first = ragged_take(order, np.cumsum(sizes) - sizes, long)
+            place = ragged_take(np.arange(sizes.max(initial=0)), np.zeros(len(sizes), np.int64), long)
+            row = np.repeat(np.arange(len(sizes)), long)
+            # A shingle that no other text holds finds nothing.
+            shared = held[first] > 1
+            first, place, row = first[shared], place[shared], row[shared]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(values[first].view(np.int64)),
+                    batch.column("id").take(pa.array(row)),
+                    batch.column("component").take(pa.array(row)),
+                    pa.array(sizes[row]),
+                    pa.array(place),
+                    pa.array(place < short[row]),
+                ],
+                ["shingle", "id", "component", "size", "place", "short"],
+            )
+
+    return sets.select("id", "component", "shingles").mapInArrow(
+        run, "shingle long, id long, component long, size long, place long, short boolean"
+    )
+
+
+def possible_pairs(sets: DataFrame, percent: int, folder: str) -> DataFrame:
+    """All pairs of texts in different groups that can be similar enough by their sizes and rarest shingles.
+
+    Takes id, component and shingles. No pair that is similar enough is left out.
+    A shingle that many texts hold is spread over squares, each a row of its own in the join.
+    """
+    rows = stored(prefixes(sets, percent), folder, "prefixes")
+    shared = rows.groupBy("shingle").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / SQUARE).alias("parts")
+    )
+    rows = rows.join(shared.filter("low <> high").select("shingle", "parts"), "shingle")
+    own = F.pmod(F.xxhash64("id"), F.col("parts"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    x = rows.select("shingle", own.alias("i"), every.alias("j"), F.struct("id", "component", "size", "place").alias("x"))
+    y = rows.filter("short").select(
+        "shingle", every.alias("i"), own.alias("j"), F.struct("id", "component", "size", "place").alias("y")
+    )
+    # With the first common shingle at these places, no more than the rest of either set can be common.
+    rest = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+    possible = (
+        (F.col("x.component") != F.col("y.component"))
+        & ((F.col("y.size") < F.col("x.size")) | ((F.col("y.size") == F.col("x.size")) & (F.col("y.id") < F.col("x.id"))))
+        & (100 * F.col("y.size") >= percent * F.col("x.size"))
+        & ((100 + percent) * rest >= percent * (F.col("x.size") + F.col("y.size")))
+    )
+    x, y = x.alias("l"), y.alias("r")
+    same = (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.i") == F.col("r.i")) & (F.col("l.j") == F.col("r.j"))
+    pairs = x.join(y, same & possible)
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
+def with_groups(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add each text's component; a text without links is its own."""
+    return texts.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+
+def group_links(groups: DataFrame) -> DataFrame:
+    """A group as one link to its smallest id for each of its other texts."""
+    return groups.filter("id <> component").select(F.col("component").alias("a"), F.col("id").alias("b"))
+
+
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
 
@@ -128,12 +235,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
 
     finer = texts.join(compared, F.col("id") == F.col("doc_id"), "left_semi")
     finer = finer.select("id", F.explode("long").alias("bucket"))
-    grouped = buckets.unionByName(finer).join(groups, "id", "left")
-    grouped = grouped.withColumn("component", F.coalesce("component", "id"))
+    grouped = with_groups(buckets.unionByName(finer), groups)
     more = verified(hub_pairs(grouped, F.xxhash64("id", "bucket")), sets, percent)
-    # A group so far is one link to its smallest id for each of its texts.
-    so_far = groups.filter("id <> component").select(F.col("component").alias("a"), F.col("id").alias("b"))
-    final = connected(more.unionByName(so_far).unionByName(copies), f"{folder}/final")
+    groups = connected(more.unionByName(group_links(groups)), f"{folder}/second")
+
+    grouped = with_groups(buckets, groups)
+    mixed_buckets = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    apart = grouped.join(mixed_buckets.filter("low <> high").select("bucket"), "bucket").select("id", "component").distinct()
+    open_sets = stored(sets.join(apart, "id"), folder, "open-sets")
+    rest = verified(possible_pairs(open_sets, percent, folder), open_sets, percent)
+    final = connected(rest.unionByName(group_links(groups)).unionByName(copies), f"{folder}/final")
     component = F.coalesce("component", "doc_id")
     return rows.join(final.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id",
