@@ -203,6 +203,27 @@ def test_secrets_are_found_masked_and_scanned_once(spark):
     assert secret_scan.scan(versions, ledger).count() == 0
 
 
+def test_private_keys_are_masked_to_their_end(spark):
+    # Made-up keys of random letters.
+    chance = random.Random(6)
+    lines = ["".join(chance.choices("ABCXYZabcxyz0189+/", k=64)) for _ in range(25)] + ["Qx7+/a=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    header = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0123456789ABCDEF0123456789ABCDEF\n"
+    key = "\n".join([begin, *lines, end])
+    cases = [
+        (f"a\n{key}\nb {key} c", "a\n[private_key]\nb [private_key] c"),
+        (key.replace(begin, f"{begin}\n{header}") + "\nafter", "[private_key]\nafter"),
+        ("\n".join([begin, *lines]) + "\nNo end line here", "[private_key]\nNo end line here"),
+        ('{"k": "' + key.replace("\n", "\\n") + '\\n"}', '{"k": "[private_key]\\n"}'),
+        (key.replace("\n", "\r\n    ") + " x", "[private_key] x"),
+        (key.replace("\n", " ") + " x", "[private_key] x"),
+        (f"The line {begin} starts a key.", "The line [private_key] starts a key."),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in secret_scan.mask_secrets(docs).collect()}
+    assert masked == {i: clean for i, (_, clean) in enumerate(cases)}
+
+
 def test_main_text_of_pages(spark):
     menu = "Home News Sport Weather Travel Culture Money Contact us today"
     marked = (

@@ -28,6 +28,16 @@ class Rule:
     at_least: int
 
 
+#: What stands between the lines of a private key: line breaks, also written out as \n, quotes and line marks.
+BREAK = r"""(?:\\[rn]|[\s"'+,>#*|])"""
+#: A private key from its BEGIN line to its END line, or to its last base-64 line where no END line follows.
+#: The last of these may be short.
+PRIVATE_KEY = (
+    "-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    rf"(?:(?:{BREAK}*+(?:(?:Proc-Type|DEK-Info):\s*+[^\s\\]++|[A-Za-z0-9+/\\]{{16,}}+=*+))++"
+    rf"(?:{BREAK}*+[A-Za-z0-9+/]++=*+(?=[\"',]*+(?:\\[rn]|[\r\n]|\s*+-----END|\z)))?+)?+"
+    f"(?:{BREAK}*+-----END [A-Z ]*PRIVATE KEY-----)?+"
+)
 #: Rules in the order in which findings with the same start are listed.
 RULES = (
     Rule(
@@ -38,11 +48,11 @@ RULES = (
     ),
     Rule("access", "AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", "[0-9a-f]{16,}", 0, 16),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    Rule("private_key", PRIVATE_KEY, 0, 1),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 1),
 )
 #: Changes with the rules; findings of other versions are not reused.
-RULE_VERSION = "1"
+RULE_VERSION = "2"
 FINDINGS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
