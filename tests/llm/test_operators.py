@@ -155,6 +155,18 @@ def test_symbols_set_a_document_apart(spark):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(30))
 
 
+def test_short_texts_are_compared_with_their_language(spark):
+    common, chance = "the of and to a in that is was for it with".split(), random.Random(8)
+
+    def clean(i, n):
+        return " ".join(w for p in prose(i, n).split() for w in (p, *chance.choices(common, [1 / k for k in range(1, 13)])))
+
+    rows = [(i, clean(i, 200 if i < 30 else 28), "en") for i in range(60)]
+    junk = [(90 + n, " ".join(w + "###" for w in prose(90 + n, n).split()), "en") for n in (50, 80, 119)]
+    kept = quality_rules.accepted(spark.createDataFrame(rows + junk, "doc_id long, text string, lang string"))
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(60))
+
+
 def test_benchmark_windows_match_a_plain_search(spark, docs, texts):
     base = prose(1, 200).split()
     # Made-up items: a passage, one shorter than a window, one of common words, one absent, one without words.

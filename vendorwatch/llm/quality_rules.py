@@ -3,7 +3,7 @@
 Base rules count words, symbols, repeated lines and repeated runs of words. The
 others compare two histograms of a document, of character classes and of common
 words, with those of its language over the whole corpus by Jensen-Shannon
-distance. Texts too short for a stable histogram are left to the base rules.
+distance. Histograms of short texts vary more, so short texts may be further away.
 """
 
 from __future__ import annotations
@@ -34,13 +34,15 @@ POSITION_BITS = 26
 class Limits:
     """A document fails below `min_words`, above a share of repeated words, or beyond a distance.
 
-    Distances are square roots of divergences to base 2, from 0 to 1. They hold
-    from `min_compared` words on.
+    Distances are square roots of divergences to base 2, from 0 to 1. Below
+    `steady_words` words the squared limits grow by `spread` times what 1 / words
+    exceeds 1 / steady_words, since chance adds to a divergence in that way.
     """
 
     min_words: int = 50
     max_repeated_percent: int = 50
-    min_compared: int = 120
+    steady_words: int = 120
+    spread: float = 2.0
     max_character_distance: float = 0.25
     max_word_distance: float = 0.28
 
@@ -155,7 +157,7 @@ def judge(docs: DataFrame, carried: list[str] | None = None, limits: Limits = Li
     """
     spark = docs.sparkSession
     profile = stored(measured(docs, carried or docs.columns), run_folder(spark, "quality-rules"), "measured")
-    lang, known = F.col("lang"), F.col("n_words") >= limits.min_compared
+    lang, known = F.col("lang"), F.col("n_words") >= limits.min_words
     own_characters = own_words = F.lit(None).cast("array<double>")
     for name, (characters, words) in language_references(profile).items():
         own_characters = F.when(lang == name, F.array(*map(F.lit, characters))).otherwise(own_characters)
@@ -163,8 +165,9 @@ def judge(docs: DataFrame, carried: list[str] | None = None, limits: Limits = Li
     failed = (F.col("n_words") < limits.min_words) | (
         100 * F.col("n_repeat_words") > limits.max_repeated_percent * F.col("n_words")
     )
-    near = (F.col("character_distance") <= limits.max_character_distance) & (
-        F.col("word_distance") <= limits.max_word_distance
+    wider = limits.spread * F.greatest(1 / F.greatest("n_words", F.lit(1)) - 1 / limits.steady_words, F.lit(0.0))
+    near = (F.col("character_distance") <= F.sqrt(limits.max_character_distance**2 + wider)) & (
+        F.col("word_distance") <= F.sqrt(limits.max_word_distance**2 + wider)
     )
     return (
         profile.withColumn(
