@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 from collections import Counter
+from itertools import takewhile
 
 import pytest
 
@@ -39,8 +40,8 @@ def plain(texts: list[str | None], encoders: Encoders) -> list[tuple]:
         a, b = spans(a, encoders.a_bytes), spans(b, encoders.b_bytes)
         ends = sorted({x[1] for x in a} & {x[1] for x in b})
         groups, linked = [], []
-        for start, end in zip([0, *ends], ends):
-            one, other = [[x for x in side if start <= x[0] < end] for side in (a, b)]
+        for end in ends:
+            one, other = [[*takewhile(lambda x: x[0] < end, side)] for side in (a, b)]
             a, b = a[len(one) :], b[len(other) :]
             groups.append(([x[2] for x in one], [y[2] for y in other]))
             linked += [(x[2], y[2]) for x in one for y in other if x[0] < y[1] and y[0] < x[1]]

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendorwatch.llm.batches import DistinctTokens, ragged_take, segment_sums, slices
+from vendorwatch.llm.batches import DistinctTokens, ragged_take, slices
 from vendorwatch.llm.piece_codec import MARK, MODEL_FILE
 from vendorwatch.llm.tables import read_columns, run_folder, stored
 
@@ -30,6 +30,8 @@ BYTE_FILE = "byte_bpe_50k.json"
 CUT = re.compile(rf"(?<=[^\s{MARK}]) (?=[^\s{MARK}])")
 #: A pair of ids is one number, the first tokenizer's id above the second's.
 PAIR_BITS = 16
+#: Chunks that are encoded as one text.
+TOGETHER = 2000
 #: Pairs that have at least this share of all links are sent to every task, so there can't be more than its inverse.
 FREQUENT_SHARE = 1 / 500_000
 
@@ -92,9 +94,9 @@ class Encoders:
 class AlignedChunks:
     """Token counts, links and groups of each distinct chunk of a task, by number."""
 
-    def __init__(self, encoders: Encoders, same: np.ndarray, described: bool):
-        self.encoders, self.same, self.described = encoders, same, described
-        self.numbers = DistinctTokens(200_000)
+    def __init__(self, encoders: Encoders, same: np.ndarray):
+        self.encoders, self.same = encoders, same
+        self.numbers = DistinctTokens()
         self.valid = np.empty(0, bool)
         self.sizes = np.empty((0, 4), np.int64)  # tokens of either side, groups, links
         self.links = np.empty(0, np.int64)
@@ -105,28 +107,47 @@ class AlignedChunks:
         # Each token's printed id with the sign that follows it.
         self.printed = [
             [f"{i}{sign}" for n in (len(encoders.a_bytes), len(encoders.b_bytes)) for i in range(n)] for sign in ",|;"
-        ] if described else []
+        ]
 
-    def codes(self, parts: list[str]) -> tuple[np.ndarray, int]:
-        """The number of each chunk, and how many links the table held before."""
-        before = len(self.links)
+    def codes(self, parts: list[str]) -> np.ndarray:
+        """The number of each chunk."""
         codes = self.numbers.codes(parts)
         if new := self.numbers.fresh():
             self._add(new)
-        return codes, before
+        return codes
 
-    def _add(self, new: list[str]) -> None:
+    def _encoded(self, chunks: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]] | None:
+        """Both sides' ids for chunks in a row and how many each chunk has, or None where ids don't spell a chunk."""
+        whole = " " + " ".join(chunks)
+        ends = np.cumsum([len(c.encode()) + 1 for c in chunks])
+        ids, counts = [], []
         e = self.encoders
-        a = [x.ids for x in e.a.encode_batch_fast([" " + c for c in new], add_special_tokens=False)]
-        b = e.b.encode(new, num_threads=1)
-        valid = np.zeros(len(new), bool)
-        for i, chunk in enumerate(new):
-            whole = (" " + chunk).encode()
-            valid[i] = b"".join(map(e.a_bytes.__getitem__, a[i])) == whole == b"".join(map(e.b_bytes.__getitem__, b[i]))
-            if not valid[i]:
-                a[i] = b[i] = []
-        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(new)) for ids in (a, b))
-        a, b = (np.fromiter((i for ids in side for i in ids), np.int64, int(n.sum())) for side, n in ((a, n_a), (b, n_b)))
+        a = e.a.encode_batch_fast([whole], add_special_tokens=False)[0].ids
+        for found, names, sizes in ((a, e.a_bytes, self.a_sizes), (e.b.encode(whole[1:]), e.b_bytes, self.b_sizes)):
+            if b"".join(map(names.__getitem__, found)) != whole.encode():
+                return None
+            ids.append(np.array(found, np.int64))
+            counts.append(np.bincount(np.searchsorted(ends, np.cumsum(sizes[ids[-1]])), minlength=len(chunks)))
+        return ids, counts
+
+    def _add(self, new: list[str]) -> None:
+        # Chunks that start or end in white space would change their neighbours' tokens.
+        edge = np.array([not c.strip(MARK).strip() or (c[0] + c[-1]).strip() != c[0] + c[-1] or MARK in c for c in new])
+        order = np.argsort(edge, kind="stable")
+        plain = order[: len(new) - int(edge.sum())]
+        runs = [plain[i : i + TOGETHER] for i in range(0, len(plain), TOGETHER)] + [order[i : i + 1] for i in range(len(plain), len(new))]
+        valid, ids, counts = np.ones(len(new), bool), [], []
+        while runs:
+            run = runs.pop(0)
+            found = self._encoded([new[i] for i in run])
+            if found is None and len(run) > 1:
+                runs[:0] = [run[i : i + 1] for i in range(len(run))]
+                continue
+            if found is None:
+                valid[run] = False
+            ids.append(found[0] if found else [np.empty(0, np.int64)] * 2)
+            counts.append(found[1] if found else [np.zeros(1, np.int64)] * 2)
+        (a, n_a), (b, n_b) = (self._in_order(order, [i[k] for i in ids], [c[k] for c in counts]) for k in (0, 1))
         # Both sides of a chunk have equal bytes, so ends stay comparable over all chunks in a row.
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
         ends = np.intersect1d(a_ends, b_ends, assume_unique=True)
@@ -144,8 +165,13 @@ class AlignedChunks:
         count = [n_a, n_b, *(np.bincount(a_owner, weights=w, minlength=len(new)).astype(np.int64) for w in (last, reach))]
         self.sizes = np.concatenate([self.sizes, np.stack(count, axis=1)])
         self.valid = np.concatenate([self.valid, valid])
-        if self.described:
-            self._describe(a, b, a_group, b_group, n_a + n_b)
+        self._describe(a, b, a_group, b_group, n_a + n_b)
+
+    @staticmethod
+    def _in_order(order: np.ndarray, ids: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        flat, n = np.concatenate(ids), np.concatenate(counts)
+        back = np.argsort(order)
+        return ragged_take(flat, (np.cumsum(n) - n)[back], n[back]), n[back]
 
     def _describe(self, a, b, a_group, b_group, sizes) -> None:
         place = np.concatenate([2 * a_group, 2 * b_group + 1])
@@ -160,65 +186,82 @@ class AlignedChunks:
 
 
 def _exact_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Column sums of consecutive segments of rows, in whole numbers."""
-    before = np.concatenate([np.zeros((1, values.shape[1]), np.int64), np.cumsum(values, axis=0)])
+    """Sums of consecutive segments, of each column where there are several, in whole numbers."""
+    before = np.concatenate([np.zeros((1, *values.shape[1:]), np.int64), np.cumsum(values, axis=0)])
     ends = np.cumsum(lengths)
     return before[ends] - before[ends - lengths]
 
 
-def _walk(batches, files: TokenizerFiles, same: np.ndarray, described: bool) -> Iterator[tuple]:
-    """Each slice of texts with the chunk table, the chunks' numbers, chunks per text and whether a text is aligned."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    encoders, table = Encoders(files), None
-    for batch in slices(batches, "text", 4 << 20):
-        if table is None or table.numbers.full():
-            table = AlignedChunks(encoders, same, described)
-        parts = [CUT.split(t) if t else [] for t in batch.column("text").to_pylist()]
-        counts = np.fromiter(map(len, parts), np.int64, len(parts))
-        codes, before = table.codes([c for p in parts for c in p])
-        fits = segment_sums(~table.valid[codes], counts) == 0
-        yield batch, table, codes, counts, fits, before
+def _pairs_of(table: AlignedChunks, used: np.ndarray, vector: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add the regular links of chunks that were used so often to the vector, and count all other pairs."""
+    times, a = np.repeat(used, table.sizes[:, 3]), table.links >> PAIR_BITS
+    found = np.bincount(a[table.regular], weights=times[table.regular], minlength=len(vector))
+    vector += found.astype(np.int64)
+    pairs, which = np.unique(table.links[~table.regular], return_inverse=True)
+    n = np.bincount(which, weights=times[~table.regular], minlength=len(pairs)).astype(np.int64)
+    return pairs[n > 0], n[n > 0]
 
 
-def pair_counts(docs: DataFrame, files: TokenizerFiles, same: np.ndarray, folder: str) -> DataFrame:
-    """How often each pair of ids is linked in all texts: pair long, n long."""
+def encode(docs: DataFrame, files: TokenizerFiles, same: np.ndarray) -> DataFrame:
+    """Every text's token counts, digest and links, and the tasks' counts of linked pairs, in one table.
+
+    A row has `text` (a text's figures, with its links as packed 32-bit pairs),
+    `pair` and `n` (an irregular pair and how often a task linked it), or `regular`
+    (how often a task linked each id of the first tokenizer to the id of the same bytes).
+    """
+    fields = ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "links"]
+    text_type = pa.struct([*((f, pa.int64()) for f in fields[:6]), ("groups_sha256", pa.string()), ("links", pa.binary())])
+    types = [text_type, pa.int64(), pa.int64(), pa.list_(pa.int64())]
+
+    def batch_of(**columns: pa.Array) -> pa.RecordBatch:
+        rows = len(next(iter(columns.values())))
+        names = ["text", "pair", "n", "regular"]
+        return pa.RecordBatch.from_arrays([columns.get(n, pa.nulls(rows, t)) for n, t in zip(names, types)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["pair", "n", "regular"]
-        vector, table, used = np.zeros(len(same), np.int64), None, np.empty(0, np.int64)
-
-        def irregular() -> pa.RecordBatch:
-            """Count what the chunks of a table add, and return its irregular pairs."""
-            times = np.repeat(used, table.sizes[:, 3])
-            vector[:] += np.bincount(
-                table.links[table.regular] >> PAIR_BITS, weights=times[table.regular], minlength=len(vector)
-            ).astype(np.int64)
-            pairs, which = np.unique(table.links[~table.regular], return_inverse=True)
-            n = np.bincount(which, weights=times[~table.regular], minlength=len(pairs)).astype(np.int64)
-            pairs, n = pairs[n > 0], n[n > 0]
-            return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n), pa.nulls(len(n), pa.list_(pa.int64()))], names)
-
-        for _, current, codes, counts, fits, _ in _walk(batches, files, same, described=False):
-            if current is not table:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        encoders, table, vector = Encoders(files), None, np.zeros(len(same), np.int64)
+        for batch in slices(batches, "text", 4 << 20):
+            if table is None or table.numbers.full():
                 if table is not None:
-                    yield irregular()
-                table, used = current, np.empty(0, np.int64)
-            found = np.bincount(codes[np.repeat(fits, counts)], minlength=len(table.valid))
-            found[: len(used)] += used
-            used = found
+                    pairs, n = _pairs_of(table, used, vector)
+                    yield batch_of(pair=pa.array(pairs), n=pa.array(n))
+                table, used = AlignedChunks(encoders, same), np.empty(0, np.int64)
+            parts = [CUT.split(t) if t else [] for t in batch.column("text").to_pylist()]
+            counts = np.fromiter(map(len, parts), np.int64, len(parts))
+            codes = table.codes([c for p in parts for c in p])
+            fits = _exact_sums(~table.valid[codes], counts) == 0
+            # A text with a chunk that its tokens don't spell has none.
+            codes, counts = codes[np.repeat(fits, counts)], counts * fits
+            used = np.bincount(codes, minlength=len(table.valid)) + np.pad(used, (0, len(table.valid) - len(used)))
+            sizes, digests, numbers = _exact_sums(table.sizes[codes], counts), [], codes.tolist()
+            for stop, n in zip(np.cumsum(counts).tolist(), counts.tolist()):
+                groups = "".join(map(table.groups.__getitem__, numbers[stop - n : stop]))[:-1]
+                digests.append(hashlib.sha256(groups.encode()).hexdigest() if groups else "")
+            length = table.sizes[codes, 3]
+            links = ragged_take(table.links, np.cumsum(table.sizes[:, 3])[codes] - length, length).astype("<u4")
+            stops = np.cumsum(sizes[:, 3])
+            packed = [links[stop - n : stop].tobytes() for stop, n in zip(stops.tolist(), sizes[:, 3].tolist())]
+            columns = [batch.column("row"), batch.column("doc_id"), *map(pa.array, sizes.T), pa.array(digests), pa.array(packed, pa.binary())]
+            yield batch_of(text=pa.StructArray.from_arrays(columns, fields))
         if table is not None:
-            yield irregular()
-            yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([vector], pa.list_(pa.int64()))], names)
+            pairs, n = _pairs_of(table, used, vector)
+            yield batch_of(pair=pa.array(pairs), n=pa.array(n))
+            yield batch_of(regular=pa.array([vector], types[3]))
+
+    text = ",".join(f"{f}:long" for f in fields[:6]) + ",groups_sha256:string,links:binary"
+    return docs.mapInArrow(run, f"text struct<{text}>, pair long, n long, regular array<long>")
+
 
-    found = stored(docs.select("text").mapInArrow(run, "pair long, n long, regular array<long>"), folder, "pairs")
-    others = found.filter("pair is not null").groupBy("pair").agg(F.sum("n").alias("n"))
-    ids = found.select(F.posexplode("regular").alias("a", "n")).filter("n > 0").groupBy("a").agg(F.sum("n").alias("n"))
+def pair_counts(encoded: DataFrame, same: np.ndarray) -> DataFrame:
+    """How often each pair of ids is linked in all texts: pair long, n long."""
+    others = encoded.filter("pair is not null").groupBy("pair").agg(F.sum("n").alias("n"))
+    ids = encoded.select(F.posexplode("regular").alias("a", "n")).filter("n > 0").groupBy("a").agg(F.sum("n").alias("n"))
     # One row for each token of the first vocabulary at most.
     sums = ids.toArrow()
     a = sums["a"].to_numpy().astype(np.int64)
-    regular = pa.table({"pair": a << PAIR_BITS | same[a], "n": sums["n"]})
-    both = others.unionByName(docs.sparkSession.createDataFrame(regular))
-    return stored(both.groupBy("pair").agg(F.sum("n").alias("n")), folder, "pair-counts")
+    regular = encoded.sparkSession.createDataFrame(pa.table({"pair": a << PAIR_BITS | same[a], "n": sums["n"]}))
+    return others.unionByName(regular).groupBy("pair").agg(F.sum("n").alias("n"))
 
 
 def align(docs: DataFrame, files: TokenizerFiles) -> DataFrame:
@@ -232,15 +275,17 @@ def align(docs: DataFrame, files: TokenizerFiles) -> DataFrame:
     count_sum (how often the pairs of its links are linked in all texts, summed
     over the links) and groups_sha256 (of the ids by group, as `a1,a2|b1;a3|b2`).
     A null or empty text, and one whose tokens don't spell it, has no tokens,
-    counts for nothing and has an empty digest. Pairs that are frequent, and so
-    few, are looked up in the tasks, all others by a join.
+    counts for nothing and has an empty digest. Texts are encoded once and their
+    links stored; pairs that are frequent, and so few, are then looked up in the
+    tasks, all others by a join.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "tokenizer-alignment")
     same = Encoders(files).same_bytes()
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.monotonically_increasing_id().alias("row")
     )
-    counted = pair_counts(rows, files, same, folder)
+    encoded = stored(encode(rows, files, same), folder, "encoded")
+    counted = stored(pair_counts(encoded, same), folder, "pair-counts")
     b = F.col("pair").bitwiseAND((1 << PAIR_BITS) - 1)
     # One row for each token of the second vocabulary at most.
     best = counted.groupBy(b.alias("b")).agg(F.max("n").alias("most"))
@@ -252,50 +297,35 @@ def align(docs: DataFrame, files: TokenizerFiles) -> DataFrame:
     ends = {"pair": np.iinfo(np.int64).max, "n": 0, "best": 0}
     sent = spark.sparkContext.broadcast(tuple(np.append(head[c].to_numpy().astype(np.int64), ends[c]) for c in ends))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, times, is_best = sent.value
-        names = ["row", "pair", "summary"]
-        table = None
-        for batch, current, codes, counts, fits, before in _walk(batches, files, same, described=True):
-            if current is not table:
-                table, rare = current, np.empty(0, bool)
-                known = np.empty((0, 2), np.int64)  # best links and summed counts of each chunk
-            if new := len(table.valid) - len(known):
-                links = table.links[before:]
-                at = np.searchsorted(pairs, links)
-                hit = pairs[at] == links
-                looked_up = np.where(hit, np.stack([is_best, times])[:, at], 0).T
-                known = np.concatenate([known, _exact_sums(looked_up, table.sizes[-new:, 3])])
-                rare = np.concatenate([rare, ~hit])
-            sums = _exact_sums(np.concatenate([table.sizes, known], axis=1)[codes], counts) * fits[:, None]
-            digests, stops = [], np.cumsum(counts).tolist()
-            numbers = codes.tolist()
-            for stop, n, fit in zip(stops, counts.tolist(), fits.tolist()):
-                groups = "".join(map(table.groups.__getitem__, numbers[stop - n : stop]))[:-1] if fit else ""
-                digests.append(hashlib.sha256(groups.encode()).hexdigest() if groups else "")
+        names = ["row", "pair", "n_best", "count_sum", "known"]
+        for batch in slices(batches, "links"):
+            packed = batch.column("links").to_pylist()
+            sizes = np.fromiter((len(p) // 4 for p in packed), np.int64, len(packed))
+            links, which = np.unique(np.frombuffer(b"".join(packed), "<u4").astype(np.int64), return_inverse=True)
+            at = np.searchsorted(pairs, links)
+            hit = pairs[at] == links
             row = np.asarray(batch.column("row"))
-            fields = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
-            summary = pa.StructArray.from_arrays([batch.column("doc_id"), *map(pa.array, sums.T), pa.array(digests, pa.string())], fields)
+            sums = [pa.array(_exact_sums(np.where(hit, values[at], 0)[which], sizes)) for values in (is_best, times)]
             # One row for each text, spread by its number, then one for each link whose pair is rare.
-            yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(-1 - row), summary], names)
-            if rare.any():
-                chunk, text = (v[np.repeat(fits, counts)] for v in (codes, np.repeat(row, counts)))
-                length = table.sizes[chunk, 3]
-                at = ragged_take(np.arange(len(table.links)), np.cumsum(table.sizes[:, 3])[chunk] - length, length)
-                text, at = np.repeat(text, length)[rare[at]], at[rare[at]]
-                yield pa.RecordBatch.from_arrays([pa.array(text), pa.array(table.links[at]), pa.nulls(len(at), summary.type)], names)
-
-    summary = "doc_id:long,n_a:long,n_b:long,n_groups:long,n_links:long,n_best:long,count_sum:long,groups_sha256:string"
-    parts = rows.mapInArrow(run, f"row long, pair long, summary struct<{summary}>")
-    parts = parts.join(counted.filter(~often), "pair", "left")
-    whole = F.max("summary").alias("whole")
-    found = parts.groupBy("row").agg(whole, F.count_if("best").alias("best"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
-    return found.select(
-        *[f"whole.{c}" for c in ("doc_id", "n_a", "n_b", "n_groups", "n_links")],
-        (F.col("whole.n_best") + F.col("best")).alias("n_best"),
-        (F.col("whole.count_sum") + F.col("n")).alias("count_sum"),
-        "whole.groups_sha256",
+            yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(-1 - row), *sums, batch.column("known")], names)
+            rare = ~hit[which]
+            none = [pa.nulls(int(rare.sum()), t) for t in (pa.int64(), pa.int64(), batch.column("known").type)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(row, sizes)[rare]), pa.array(links[which[rare]]), *none], names)
+
+    counts = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    known = F.struct(*[f"text.{c}" for c in (*counts, "groups_sha256")]).alias("known")
+    texts = encoded.filter("text is not null").select("text.row", "text.links", known)
+    schema = f"row long, pair long, n_best long, count_sum long, known {texts.schema['known'].dataType.simpleString()}"
+    parts = texts.mapInArrow(look_up, schema).join(counted.filter(~often), "pair", "left")
+    found = parts.groupBy("row").agg(
+        *[F.max(f"known.{c}").alias(c) for c in counts],
+        (F.sum("n_best") + F.count_if("best")).alias("n_best"),
+        (F.sum("count_sum") + F.coalesce(F.sum("n"), F.lit(0))).alias("count_sum"),
+        F.max("known.groups_sha256").alias("groups_sha256"),
     )
+    return found.drop("row")
 
 
 def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
