@@ -96,7 +96,7 @@ class AlignedChunks:
 
     def __init__(self, encoders: Encoders, same: np.ndarray):
         self.encoders, self.same = encoders, same
-        self.numbers = DistinctTokens()
+        self.numbers = DistinctTokens(200_000)
         self.valid = np.empty(0, bool)
         self.sizes = np.empty((0, 4), np.int64)  # tokens of either side, groups, links
         self.links = np.empty(0, np.int64)
@@ -221,7 +221,7 @@ def encode(docs: DataFrame, files: TokenizerFiles, same: np.ndarray) -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoders, table, vector = Encoders(files), None, np.zeros(len(same), np.int64)
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text", 2 << 20):
             if table is None or table.numbers.full():
                 if table is not None:
                     pairs, n = _pairs_of(table, used, vector)
