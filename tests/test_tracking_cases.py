@@ -111,7 +111,7 @@ def test_response_targets_and_notes(spark, scratch):
     }
     state = {r.notice_seq: r for r in tj.response_tracking(spark, folder).collect()}
     n10 = state[10]
-    assert (n10.response_received, n10.resolution_status, n10.notes) == (True, "Pending", "old note")
+    assert (n10.response_received, n10.resolution_status, n10.notes) == (True, "Pending", "fixed")
     assert n10.response_ts == at(20).replace(tzinfo=None)
     assert state[20].response_received is False
     queue = {r.notice_seq: r for r in aj.follow_up_queue(spark, folder).collect()}

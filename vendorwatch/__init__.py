@@ -13,4 +13,4 @@ executors.
 from vendorwatch.config import DEFAULT_POLICY, MessageSettings, Metric, Policy
 
 __all__ = ["DEFAULT_POLICY", "MessageSettings", "Metric", "Policy"]
-__version__ = "0.2.0"
+__version__ = "0.3.0"

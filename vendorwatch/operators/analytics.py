@@ -22,18 +22,19 @@ RESOLVED = "RESOLVED"
 TYPE_ORDER = {FIRST_WARNING: 1, LAST_WARNING: 2, SUSPENSION: 3}
 
 
-def engagement_totals(tracking: DataFrame) -> DataFrame:
-    """One row: messages, opened, open rate, views of opened messages and mean views.
-
-    One aggregate pass; an empty ledger gives zeros and '0%' / '0'.
-    """
+def engagement_counts(tracking: DataFrame) -> DataFrame:
+    """One row: messages, opened messages, and views of opened messages; zeros for an empty ledger."""
     opened = F.coalesce(F.col("opened"), F.lit(False))
-    agg = tracking.agg(
+    return tracking.agg(
         F.count(F.lit(1)).alias("total_emails"),
         F.count_if(opened).alias("opened_emails"),
         F.coalesce(F.sum(F.when(opened, F.col("view_count"))), F.lit(0)).cast("long").alias("total_views"),
     )
-    return summary_texts(agg)
+
+
+def engagement_totals(tracking: DataFrame) -> DataFrame:
+    """One row: messages, opened, open rate, views of opened messages and mean views ('0%' and '0' without any)."""
+    return summary_texts(engagement_counts(tracking))
 
 
 def summary_texts(agg: DataFrame) -> DataFrame:

@@ -87,6 +87,11 @@ def open_counts(opens: DataFrame) -> DataFrame:
     return opens.groupBy("tracking_id").agg(F.count(F.lit(1)).alias("opens"), F.min("ts").alias("first_open_ts"))
 
 
+def merge_open_counts(counts: DataFrame) -> DataFrame:
+    """One row per tracking ID from the counts of several sets of events."""
+    return counts.groupBy("tracking_id").agg(F.sum("opens").alias("opens"), F.min("first_open_ts").alias("first_open_ts"))
+
+
 def apply_open_counts(tracking: DataFrame, counts: DataFrame) -> DataFrame:
     """Fold open counts into tracking rows.
 
@@ -151,29 +156,33 @@ def classify_responses(updates: DataFrame, firsts: DataFrame) -> DataFrame:
 
 
 def winning_responses(applied: DataFrame) -> DataFrame:
-    """Per target notice, the applied event latest by (ts, seq)."""
+    """Per target notice, the applied event latest by (ts, seq), and the latest one that says something in its notes."""
+    said = F.when(~is_blank("notes"), F.struct("ts", "seq", "notes"))
     return applied.groupBy(F.col("target_notice_seq").alias("notice_seq")).agg(
-        F.max(F.struct("ts", "seq", "status", "notes")).alias("win")
+        F.max(F.struct("ts", "seq", "status")).alias("win"), F.max(said).alias("noted")
     )
 
 
+def merge_winners(winners: DataFrame) -> DataFrame:
+    """One row per notice from the winners of several sets of events, in whatever order these came."""
+    return winners.groupBy("notice_seq").agg(F.max("win").alias("win"), F.max("noted").alias("noted"))
+
+
 def apply_winning_responses(notices: DataFrame, winners: DataFrame) -> DataFrame:
-    """Fold the winning response into each notice; blank notes keep the notice's notes."""
+    """Fold the winning response into each notice.
+
+    An update with blank notes leaves the notes of the updates before it, and
+    where no update has notes the notice keeps its own.
+    """
     j = notices.join(winners, on="notice_seq", how="left")
     has = F.col("win").isNotNull()
-    cols = []
-    for c in NOTICE_COLUMNS:
-        if c == "response_ts":
-            cols.append(F.when(has, F.col("win.ts")).otherwise(F.col(c)).alias(c))
-        elif c == "response_received":
-            cols.append(F.when(has, F.lit(True)).otherwise(F.col(c)).alias(c))
-        elif c == "resolution_status":
-            cols.append(F.when(has, F.col("win.status")).otherwise(F.col(c)).alias(c))
-        elif c == "notes":
-            cols.append(F.when(has & ~is_blank(F.col("win.notes")), F.col("win.notes")).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return j.select(*cols)
+    folded = {
+        "response_ts": F.when(has, F.col("win.ts")).otherwise(F.col("response_ts")),
+        "response_received": F.when(has, F.lit(True)).otherwise(F.col("response_received")),
+        "resolution_status": F.when(has, F.col("win.status")).otherwise(F.col("resolution_status")),
+        "notes": F.when(F.col("noted").isNotNull(), F.col("noted.notes")).otherwise(F.col("notes")),
+    }
+    return j.select(*[folded[c].alias(c) if c in folded else F.col(c) for c in NOTICE_COLUMNS])
 
 
 def apply_responses(notices: DataFrame, routed: DataFrame) -> DataFrame:

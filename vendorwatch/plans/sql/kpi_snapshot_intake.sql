@@ -1,4 +1,4 @@
-SELECT date_kpi, market, trim(seller_id, (chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(28)||chr(29)||chr(30)||chr(31)||chr(32)||chr(133)||chr(160)||chr(5760)||chr(8192)||chr(8193)||chr(8194)||chr(8195)||chr(8196)||chr(8197)||chr(8198)||chr(8199)||chr(8200)||chr(8201)||chr(8202)||chr(8232)||chr(8233)||chr(8239)||chr(8287)||chr(12288))) AS seller_id, product_line, nb_defective_issue, nb_appearance_issue,
+SELECT date_kpi, market, trim(seller_id, <<white_space>>) AS seller_id, product_line, nb_defective_issue, nb_appearance_issue,
        nb_orderline_delivered_30d, loaded_at
 FROM kpi_snapshots
-WHERE coalesce(trim(seller_id, (chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(28)||chr(29)||chr(30)||chr(31)||chr(32)||chr(133)||chr(160)||chr(5760)||chr(8192)||chr(8193)||chr(8194)||chr(8195)||chr(8196)||chr(8197)||chr(8198)||chr(8199)||chr(8200)||chr(8201)||chr(8202)||chr(8232)||chr(8233)||chr(8239)||chr(8287)||chr(12288))) <> '', false)
+WHERE coalesce(trim(seller_id, <<white_space>>) <> '', false)

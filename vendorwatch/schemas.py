@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DateType,
     DoubleType,
@@ -116,8 +117,16 @@ ROUTED_REQUESTS = _schema(
 )
 ROUTED_COLUMNS = [f.name for f in ROUTED_REQUESTS.fields]
 
-#: Per notice, the applied response update that is latest.
-WINNING_UPDATES = _schema(("notice_seq", L), ("win", _schema(("ts", T), ("seq", L), ("status", S), ("notes", S))))
+#: Per notice, the applied response update that is latest, and the latest one with notes.
+WINNING_UPDATES = _schema(
+    ("notice_seq", L), ("win", _schema(("ts", T), ("seq", L), ("status", S))), ("noted", _schema(("ts", T), ("seq", L), ("notes", S)))
+)
+#: Open events per tracking ID.
+OPEN_COUNTS = _schema(("tracking_id", S), ("opens", L), ("first_open_ts", T))
+#: Which event IDs were seen: a bit for each of the 32,768 IDs of a bucket.
+SEEN_EVENTS = _schema(("bucket", L), ("ids", BinaryType()))
+#: How much opens have added to the statistics of the stored tracking ledger.
+ENGAGEMENT_GAINS = _schema(("opened_emails", L), ("total_views", L))
 REJECTED_UPDATES = _schema(("ts", T), ("seq", L), ("status", S), ("notes", S), ("email_type", S), ("outcome", S))
 
 OUTBOX = _schema(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders whose write has ended, in order; none where the folder is missing."""
+    try:
+        fs, p = _hadoop_path(spark, f"{path}/*/_SUCCESS")
+    except Exception:
+        # Sessions without JVM access (Spark Connect) can still look into local folders.
+        return sorted(p.parent.name for p in Path(_local(path)).glob("*/_SUCCESS"))
+    return sorted(s.getPath().getParent().getName() for s in fs.globStatus(p) or [])
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     try:
         fs, p = _hadoop_path(spark, path)
