@@ -37,6 +37,13 @@ def test_backfill_reads_snapshots_once(spark, sf001):
     assert len(scans_of(text, "kpi_snapshots")) == 1
 
 
+@pytest.mark.parametrize("name", ["seller_history", "notice_funnel"])
+def test_jobs_on_both_ledgers_parse_the_log_once(spark, sf001, name):
+    """What is planned after the log was parsed reads the ledgers alone."""
+    text = plan_text(getattr(analytics_jobs, name)(spark, sf001))
+    assert not scans_of(text, "requests") and scans_of(text, "notices")
+
+
 JOBS = [
     (scoring_jobs, ["current_sellers", "issue_rates", "breach_streaks", "latest_streaks", "report_priority", "weekly_action_counts"]),
     (notify_jobs, ["dispatch_triage", "recipient_explode", "tracking_ids", "html_bodies", "report_contact_gaps"]),

@@ -225,7 +225,7 @@ def with_tracking_ids(messages: DataFrame, settings: MessageSettings) -> DataFra
     return numbered.withColumn("tracking_id", F.sha2(payload, 256))
 
 
-def deadline_dates(send_ts: datetime, policy: Policy) -> tuple[Column, Column]:
+def deadline_dates(send_ts: datetime | Column, policy: Policy) -> tuple[Column, Column]:
     ts = F.lit(send_ts)
     suspension = local_date_text(F.timestamp_add("HOUR", F.lit(policy.suspension_hours), ts), policy.display_tz)
     appeal = local_date_text(F.timestamp_add("HOUR", F.lit(policy.appeal_hours), ts), policy.display_tz)
@@ -267,7 +267,7 @@ def text_body(settings: MessageSettings) -> Column:
     )
 
 
-def html_body(settings: MessageSettings, policy: Policy, send_ts: datetime) -> Column:
+def html_body(settings: MessageSettings, policy: Policy, send_ts: datetime | Column) -> Column:
     """HTML notice with escaped report values, thresholds, advice and a tracking pixel."""
     d_metric, a_metric = policy.metric("defective"), policy.metric("appearance")
     action = F.col("final_email_action")

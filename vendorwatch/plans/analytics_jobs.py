@@ -27,12 +27,12 @@ from vendorwatch.operators.analytics import (
     tracking_sheet,
 )
 from vendorwatch.operators.tracking import HISTORY
-from vendorwatch.plans.tracking_jobs import notice_state, routed_requests, tracking_state
+from vendorwatch.plans.tracking_jobs import notice_state, routed_requests, stored_requests, tracking_state
 from vendorwatch.sources.tables import read_table
 
 
-def _search_ids(spark, tables_dir, policy: Policy) -> DataFrame:
-    history = routed_requests(spark, tables_dir, policy).filter(F.col("kind") == F.lit(HISTORY))
+def _search_ids(routed: DataFrame) -> DataFrame:
+    history = routed.filter(F.col("kind") == F.lit(HISTORY))
     return history.select(F.col("seller_id").alias("search_id")).distinct()
 
 
@@ -55,15 +55,17 @@ def recent_engagement(
 
 def seller_lookup(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """For each looked-up seller ID: whether notices exist, how many and which."""
-    return lookup_sellers(_search_ids(spark, tables_dir, policy), read_table(spark, tables_dir, "notices"))
+    return lookup_sellers(_search_ids(routed_requests(spark, tables_dir, policy)), read_table(spark, tables_dir, "notices"))
 
 
 def seller_history(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Message and notice timelines of each looked-up seller, newest first.
 
     The ledgers are reduced to the looked-up sellers before events are folded in.
+    The request log says who was looked up and what was opened and answered; it is read once.
     """
-    search_ids = _search_ids(spark, tables_dir, policy)
+    routed = stored_requests(spark, tables_dir, policy)
+    search_ids = _search_ids(routed)
     sellers = search_ids.select(loose_id_key(F.col("search_id")).alias("_seller"))
 
     def of_sellers(ledger: str) -> DataFrame:
@@ -72,8 +74,8 @@ def seller_history(spark: SparkSession, tables_dir: str, policy: Policy = DEFAUL
 
     return history_rows(
         search_ids,
-        tracking_state(spark, tables_dir, policy, of_sellers("tracking")),
-        notice_state(spark, tables_dir, policy, of_sellers("notices")),
+        tracking_state(spark, tables_dir, policy, of_sellers("tracking"), routed),
+        notice_state(spark, tables_dir, policy, of_sellers("notices"), routed),
         policy.display_tz,
     )
 
@@ -97,7 +99,8 @@ def follow_up_summary(spark: SparkSession, tables_dir: str, policy: Policy = DEF
 
 def notice_funnel(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per notice type: messages sent and opened, notices, responses and resolutions."""
-    return funnel(tracking_state(spark, tables_dir, policy), notice_state(spark, tables_dir, policy))
+    routed = stored_requests(spark, tables_dir, policy)
+    return funnel(tracking_state(spark, tables_dir, policy, routed=routed), notice_state(spark, tables_dir, policy, routed=routed))
 
 
 def tracking_sheet_export(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

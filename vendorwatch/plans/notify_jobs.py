@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from vendorwatch.config import (
     DEFAULT_AS_OF,
@@ -40,17 +41,22 @@ from vendorwatch.operators.notify import (
     triage,
     with_tracking_ids,
 )
+from vendorwatch.operators.scoring import priority_lead, priority_order
 from vendorwatch.plans.scoring_jobs import weekly_report_rows
 from vendorwatch.schemas import NOTICES, OUTBOX, OUTBOX_COLUMNS, SUMMARY_COUNTERS, TRACKING
 from vendorwatch.session import job_dir
 from vendorwatch.sources.sinks import append_new_keys, ensure_table
-from vendorwatch.sources.tables import read_table, read_table_or_empty
+from vendorwatch.sources.tables import read_table, read_table_or_empty, stored_files
 
 
 #: Report rows numbered by one task; recipients of a row stay together.
 ROWS_PER_BUCKET = 10_000
-#: What makes a notice the same one whenever its run is repeated.
+#: What makes a notice, or a queued mail, the same one whenever its run is repeated.
 NOTICE_KEY = ["tracking_id", "recipient_pos"]
+#: The ledgers are partitioned by the date of the report row. A tracking ID depends on that date, so a rerun finds its keys there.
+REPORT_DATE = "report_date"
+LEDGER_PARTITIONS = {"outbox": [REPORT_DATE], "tracking": [REPORT_DATE], "notices": ["email_type", REPORT_DATE]}
+LEDGER_KEYS = {"outbox": NOTICE_KEY, "tracking": ["tracking_id"], "notices": NOTICE_KEY}
 
 
 def _report(spark: SparkSession, tables_dir: str, report: DataFrame | None = None) -> DataFrame:
@@ -82,6 +88,16 @@ def ledger_paths(spark: SparkSession, tables_dir: str) -> dict[str, str]:
     return {"outbox": f"{root}/outbox", "tracking": f"{root}/tracking", "notices": f"{root}/notices"}
 
 
+def _append(rows: DataFrame, paths: dict[str, str], ledger: str) -> None:
+    """Append new rows to a ledger; one that was begun without partitions by report date keeps its layout."""
+    path, partitions = paths[ledger], LEDGER_PARTITIONS[ledger]
+    if any(f"/{REPORT_DATE}=" not in file for file in stored_files(rows.sparkSession, path)):
+        undated = [p for p in partitions if p != REPORT_DATE]
+        append_new_keys(rows.drop(REPORT_DATE), path, LEDGER_KEYS[ledger], undated)
+    else:
+        append_new_keys(rows, path, LEDGER_KEYS[ledger], partitions, REPORT_DATE)
+
+
 def report_normalization(spark: SparkSession, tables_dir: str, run_date: date = DEFAULT_AS_OF) -> DataFrame:
     """Report rows with blanks filled, percent texts and issue flags."""
     return _normalized(spark, tables_dir, run_date).drop("report_row")
@@ -174,7 +190,7 @@ def suspension_deadlines(
     return ready.select("seller_id", "email", suspension.alias("suspension_date"), appeal.alias("appeal_deadline"))
 
 
-def _outbox_rows(messages: DataFrame, settings: MessageSettings, policy: Policy, send_ts: datetime) -> DataFrame:
+def _outbox_rows(messages: DataFrame, settings: MessageSettings, policy: Policy, send_ts: datetime | Column) -> DataFrame:
     ready = messages.filter(F.col("outcome") == F.lit(READY))
     rendered = ready.select(
         "*",
@@ -184,10 +200,10 @@ def _outbox_rows(messages: DataFrame, settings: MessageSettings, policy: Policy,
         F.lit(settings.sender_name).alias("sender_name"),
         F.lit(settings.reply_to).alias("reply_to"),
     )
-    return explode_recipients(rendered).select(*OUTBOX_COLUMNS)
+    return explode_recipients(rendered).select(*OUTBOX_COLUMNS, F.col("date_kpi").alias(REPORT_DATE))
 
 
-def _tracking_rows(messages: DataFrame, send_ts: datetime) -> DataFrame:
+def _tracking_rows(messages: DataFrame, send_ts: datetime | Column) -> DataFrame:
     return messages.select(
         "tracking_id",
         F.col("email").alias("email_address"),
@@ -197,12 +213,15 @@ def _tracking_rows(messages: DataFrame, send_ts: datetime) -> DataFrame:
         F.lit(None).cast("timestamp").alias("open_ts"),
         F.lit(False).alias("opened"),
         F.lit(0).cast("long").alias("view_count"),
+        F.col("date_kpi").alias(REPORT_DATE),
     )
 
 
-def _notice_rows(messages: DataFrame, send_ts: datetime) -> DataFrame:
+def _notice_rows(messages: DataFrame, send_ts: datetime | Column, runs: list[str] | None = None) -> DataFrame:
     """One notice per valid recipient; notice_seq orders by report row, then recipient.
 
+    `runs` names the columns that tell several runs apart; without, all messages are of one run.
+
     notice_seq = send minute x 2^32 + dense position within the run, so runs at
     different times never collide. The message and recipient that a notice belongs
     to are stored with it, so a retry at any time knows which notices exist.
@@ -210,8 +229,8 @@ def _notice_rows(messages: DataFrame, send_ts: datetime) -> DataFrame:
     ready = messages.filter(F.col("outcome") == F.lit(READY))
     recipients = explode_recipients(ready)
     bucket = F.floor(F.col("report_row") / ROWS_PER_BUCKET)
-    numbered = group_position(recipients, [], [bucket], [F.col("report_row"), F.col("recipient_pos")], "run_position")
-    minute = int(send_ts.timestamp() // 60)
+    numbered = group_position(recipients, runs or [], [bucket], [F.col("report_row"), F.col("recipient_pos")], "run_position")
+    minute = F.floor(F.unix_seconds(F.lit(send_ts).cast("timestamp")) / 60)
     return numbered.select(
         "seller_id",
         "seller_name",
@@ -228,9 +247,10 @@ def _notice_rows(messages: DataFrame, send_ts: datetime) -> DataFrame:
         F.lit("Pending").alias("resolution_status"),
         F.lit("").alias("notes"),
         F.col("final_email_action").alias("email_type"),
-        (F.lit(minute * (1 << 32)) + F.col("run_position")).cast("long").alias("notice_seq"),
+        (minute * (1 << 32) + F.col("run_position")).cast("long").alias("notice_seq"),
         "tracking_id",
         "recipient_pos",
+        F.col("date_kpi").alias(REPORT_DATE),
     )
 
 
@@ -248,8 +268,8 @@ def notification_outbox(
 ) -> DataFrame:
     """Queue one message per valid recipient; keys already in the outbox are skipped."""
     rows = _outbox_rows(_staged_messages(spark, tables_dir, send_ts, settings), settings, policy, send_ts).checkpoint(eager=True)
-    append_new_keys(rows, ledger_paths(spark, tables_dir)["outbox"], ["tracking_id", "recipient_pos"])
-    return rows
+    _append(rows, ledger_paths(spark, tables_dir), "outbox")
+    return rows.drop(REPORT_DATE)
 
 
 def tracking_ledger_rows(
@@ -257,8 +277,8 @@ def tracking_ledger_rows(
 ) -> DataFrame:
     """Append one tracking row per message (valid recipients or not) and return them."""
     rows = _tracking_rows(_staged_messages(spark, tables_dir, send_ts, settings), send_ts).checkpoint(eager=True)
-    append_new_keys(rows, ledger_paths(spark, tables_dir)["tracking"], ["tracking_id"])
-    return rows
+    _append(rows, ledger_paths(spark, tables_dir), "tracking")
+    return rows.drop(REPORT_DATE)
 
 
 def notice_ledger_rows(
@@ -266,7 +286,7 @@ def notice_ledger_rows(
 ) -> DataFrame:
     """Append one notice row per valid recipient, partitioned by type, and return them."""
     rows = _notice_rows(_staged_messages(spark, tables_dir, send_ts, settings), send_ts).checkpoint(eager=True)
-    append_new_keys(rows, ledger_paths(spark, tables_dir)["notices"], NOTICE_KEY, partition_by=["email_type"])
+    _append(rows, ledger_paths(spark, tables_dir), "notices")
     return rows.select(*NOTICES.fieldNames())
 
 
@@ -289,28 +309,49 @@ def notification_run(
     previous run stored. An empty report writes nothing and returns zeros.
     """
     paths = paths or ledger_paths(spark, tables_dir)
-    ensure_table(spark, paths["tracking"], TRACKING)
-    ensure_table(spark, paths["notices"], NOTICES, partition_by=["email_type"])
-    ensure_table(spark, paths["outbox"], OUTBOX)
+    for ledger, schema in (("tracking", TRACKING), ("notices", NOTICES), ("outbox", OUTBOX)):
+        dated = StructType([*schema.fields, StructField(REPORT_DATE, DateType())])
+        ensure_table(spark, paths[ledger], dated, partition_by=LEDGER_PARTITIONS[ledger])
     triaged = _triaged(spark, tables_dir, send_ts.date(), report)
     counters = dispatch_counters(triaged).checkpoint(eager=True)
     if counters.first()["processed"] == 0:
         return counters.select(*SUMMARY_COUNTERS)
     messages = with_tracking_ids(triaged.filter(is_message(triaged)), settings).checkpoint(eager=True)
-    append_new_keys(_tracking_rows(messages, send_ts), paths["tracking"], ["tracking_id"])
-    append_new_keys(_notice_rows(messages, send_ts), paths["notices"], NOTICE_KEY, partition_by=["email_type"])
-    append_new_keys(_outbox_rows(messages, settings, policy, send_ts), paths["outbox"], ["tracking_id", "recipient_pos"])
+    _append(_tracking_rows(messages, send_ts), paths, "tracking")
+    _append(_notice_rows(messages, send_ts), paths, "notices")
+    _append(_outbox_rows(messages, settings, policy, send_ts), paths, "outbox")
     return counters.select(*SUMMARY_COUNTERS)
 
 
+def notify_weeks(
+    spark: SparkSession,
+    report: DataFrame,
+    paths: dict[str, str],
+    settings: MessageSettings = DEFAULT_MESSAGES,
+    policy: Policy = DEFAULT_POLICY,
+) -> None:
+    """Notify from the reports of several weeks as if each had been sent on its own Monday, 00:00 UTC, in date order.
+
+    Appends what a `notification_run` for each week would, in one pass over all of
+    them. Rows of a week are numbered in the report's priority order.
+    """
+    ordered = group_position(report, ["date_kpi"], priority_lead(), priority_order(), "report_row")
+    triaged = triage(normalize_report(ordered, DEFAULT_AS_OF))
+    messages = with_tracking_ids(triaged.filter(is_message(triaged)), settings).checkpoint(eager=True)
+    sent = F.timestamp_seconds(F.unix_date("date_kpi").cast("long") * 86_400)
+    _append(_tracking_rows(messages, sent), paths, "tracking")
+    _append(_notice_rows(messages, sent, ["date_kpi"]), paths, "notices")
+    _append(_outbox_rows(messages, settings, policy, sent), paths, "outbox")
+
+
 def sent_messages(spark: SparkSession, tables_dir: str, paths: dict[str, str] | None = None) -> DataFrame:
     """The tracking ledger that the notify jobs append to; empty before the first run."""
-    return read_table_or_empty(spark, (paths or ledger_paths(spark, tables_dir))["tracking"], TRACKING)
+    return read_table_or_empty(spark, (paths or ledger_paths(spark, tables_dir))["tracking"], TRACKING).select(*TRACKING.fieldNames())
 
 
 def sent_notices(spark: SparkSession, tables_dir: str, paths: dict[str, str] | None = None) -> DataFrame:
     """The notice ledger that the notify jobs append to; empty before the first run."""
-    return read_table_or_empty(spark, (paths or ledger_paths(spark, tables_dir))["notices"], NOTICES)
+    return read_table_or_empty(spark, (paths or ledger_paths(spark, tables_dir))["notices"], NOTICES).select(*NOTICES.fieldNames())
 
 
 def report_contact_gaps(

@@ -41,24 +41,37 @@ def rejected_requests(spark: SparkSession, tables_dir: str, out_dir: str | None
     return current_rows(spark, f"{root}/rejects", ROUTED_REQUESTS, [])
 
 
+def stored_requests(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Every logged request typed, read and parsed once and then kept for a job that uses the log several times."""
+    return routed_requests(spark, tables_dir, policy).checkpoint(eager=True)
+
+
 def tracking_state(
-    spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY, tracking: DataFrame | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    tracking: DataFrame | None = None,
+    routed: DataFrame | None = None,
 ) -> DataFrame:
-    """The tracking ledger (or the given rows of one) after every open event in the request log."""
+    """The tracking ledger (or the given rows of one) after every open event in the request log (or in the routed one given)."""
     ledger = read_table(spark, tables_dir, "tracking") if tracking is None else tracking
-    return apply_opens(ledger, routed_requests(spark, tables_dir, policy))
+    return apply_opens(ledger, routed_requests(spark, tables_dir, policy) if routed is None else routed)
 
 
 def notice_state(
-    spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY, notices: DataFrame | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    notices: DataFrame | None = None,
+    routed: DataFrame | None = None,
 ) -> DataFrame:
-    """The notice ledger (or the given rows of one) after every applied response update in the request log.
+    """The notice ledger (or the given rows of one) after every applied response update in the request log (or in the routed one given).
 
     An update goes to the oldest notice of its type and seller, so given rows must
     hold all notices of every seller that they hold any of.
     """
     ledger = read_table(spark, tables_dir, "notices") if notices is None else notices
-    return apply_responses(ledger, routed_requests(spark, tables_dir, policy))
+    return apply_responses(ledger, routed_requests(spark, tables_dir, policy) if routed is None else routed)
 
 
 def open_tracking(

@@ -49,17 +49,22 @@ def current_rows(spark: SparkSession, path: str, schema: StructType, keys: list[
     return rows.join(newest, same, "left_semi").select(*schema.fieldNames())
 
 
-def append_new_keys(df: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None) -> None:
+def append_new_keys(df: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None, within: str | None = None) -> None:
     """Append the rows of `df` whose key is not stored yet.
 
     Keys are deterministic, so a rerun of the same input appends nothing. The
-    stored side is only scanned for its key columns.
+    stored side is only scanned for its key columns. `within` names a partition
+    column that equal keys agree on and that `df` has few values of, such as the
+    report date; then only those partitions are read, however long the ledger is.
     """
     spark = df.sparkSession
     new_rows = df
     if path_exists(spark, path):
-        stored_keys = spark.read.schema(df.schema).parquet(path).select(*key).distinct()
-        new_rows = df.join(stored_keys, on=key, how="left_anti")
+        stored = spark.read.schema(df.schema).parquet(path)
+        if within:
+            values = [row[0] for row in df.select(within).distinct().collect()]
+            stored = stored.filter(F.col(within).isin(values))
+        new_rows = df.join(stored.select(*key).distinct(), on=key, how="left_anti")
     writer = new_rows.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -31,6 +31,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def stored_files(spark: SparkSession, path: str) -> list[str]:
+    """The data files of a stored table; none where it is missing or has no rows yet."""
+    return spark.read.schema("value string").parquet(path).inputFiles() if path_exists(spark, path) else []
+
+
 def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders whose write has ended, in order; none where the folder is missing."""
     try:
