@@ -3,5 +3,5 @@ WITH pieces AS (
            unnest(string_split(email, ',')) AS piece, generate_subscripts(string_split(email, ','), 1) AS pos
     FROM contacts
 )
-SELECT seller_id, CAST(pos - 1 AS INTEGER) AS position, trim(piece, <<white_space>>) AS address, coalesce(regexp_matches(trim(piece, <<white_space>>), '^[^@\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+@[^@\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+\.[^@\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$'), false) AS is_valid
+SELECT seller_id, CAST(pos - 1 AS INTEGER) AS position, trim(piece, <<white_space>>) AS address, <<valid_address>> AS is_valid
 FROM pieces
