@@ -93,6 +93,14 @@ def test_near_duplicates_match_all_pairs(spark, docs, texts):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_different_texts_that_share_an_id_all_stay(spark):
+    a, b, c = (prose(n, 80) for n in (1, 2, 3))
+    rows = [(1, a, 1), (1, b, 2), (2, a, 3), (3, b, 4), (3, c, 5), (3, c, 6), (4, f"{c} more", 7)]
+    kept = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, version int"))
+    assert kept.columns == ["doc_id", "text", "version"]
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([(1, a), (1, b), (3, c)])
+
+
 def test_links_among_many_texts_with_a_common_passage(spark):
     """Each text adds 36 words of its own to one passage; a pair is similar enough only if it shares four of them."""
     passage = prose(1, 204)
@@ -308,6 +316,13 @@ def test_language_model_base_and_score(spark, docs, texts):
     assert suffix_tree_lm.log_probabilities(unseen, docs.limit(0)).count() == 2
 
 
+def test_a_longer_word_is_less_likely(spark, docs):
+    """However long a word is, each further letter costs something."""
+    words = spark.createDataFrame([(n, "q" * n) for n in (200, 2_000, 20_000)], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in suffix_tree_lm.log_probabilities(words, docs).collect()}
+    assert scores[20_000] < 5 * scores[2_000] < 25 * scores[200] < 0
+
+
 def test_successors_of_a_state_sum_to_one():
     rows = [(0, s, 100) for s in range(97, 100)] + [((1 << 48) | 97, 98, 60), ((1 << 48) | 97, 99, 5)]
     tree = suffix_tree_lm.grow(rows, {(1 << 48) | 97: 70}, suffix_tree_lm.TreeOptions())

@@ -57,14 +57,15 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
+                    batch.column("version"),
                     pa.array(lengths, pa.int64()),
                     pa.array(digests, pa.binary()),
                     *[band_keys(signature, groups) for groups in (SHORT, LONG)],
                 ],
-                ["doc_id", "n_shingles", "digest", "short", "long"],
+                ["doc_id", "version", "n_shingles", "digest", "short", "long"],
             )
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, digest binary, short array<long>, long array<long>")
+    return docs.mapInArrow(run, "doc_id long, version long, n_shingles long, digest binary, short array<long>, long array<long>")
 
 
 def full_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -74,7 +75,7 @@ def full_sets(docs: DataFrame, size: int) -> DataFrame:
         for batch in slices(batches, "text", 4 << 20):
             values, lengths = shingle_sets(utf8(batch.column("text")), size)
             sets = [values[e - n : e].tobytes() for e, n in zip(np.cumsum(lengths), lengths)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], ["id", "shingles"])
 
     return docs.mapInArrow(run, "id long, shingles binary")
 
@@ -203,38 +204,33 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
-    """Groups of documents linked by shingle sets of at least `percent` similarity.
+def similar_texts(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Every row's id, version (a hash of its text), n_shingles, and the least id and version of its group as `first`.
 
-    Takes doc_id (an integer) and text. Returns one row per input row: doc_id,
-    n_shingles, component_id (the smallest doc_id of its group) and kept (whether
-    that is its own). Null and empty texts have no shingles and are linked with
-    nothing. Rows with equal ids count as one document and get equal groups; a row
-    without an id is linked with nothing, has no component and is kept.
+    `docs` has doc_id, version and text. Each distinct shingle set is one text with
+    a number of its own, so texts that share a doc_id stay apart. A row without an
+    id or without shingles is linked with nothing and has no `first`.
     """
     folder = run_folder(docs.sparkSession, "near-duplicates")
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = stored(sketches(docs, size), folder, "sketches")
     known = rows.filter("doc_id is not null and n_shingles > 0")
-    # Equal sets: all further work is on the smallest id of each.
-    equal = known.groupBy("digest").agg(F.min("doc_id").alias("id"))
-    copies = known.join(equal, "digest").filter("doc_id <> id").select(F.col("id").alias("a"), F.col("doc_id").alias("b"))
-    texts = known.join(equal.select(F.col("id").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
-    texts = texts.select(F.col("doc_id").alias("id"), "short", "long").dropDuplicates(["id"])
+    # Equal sets have equal bands. Once stored, their numbers don't change.
+    distinct = known.groupBy("digest").agg(
+        F.min(F.struct("doc_id", "version")).alias("own"), *[F.first(c).alias(c) for c in ("short", "long")]
+    )
+    texts = stored(distinct.withColumn("id", F.monotonically_increasing_id()), folder, "texts")
 
     keyed = texts.select("id", F.explode("short").alias("bucket"))
     shared = keyed.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
     buckets = stored(keyed.join(shared, "bucket"), folder, "buckets")
-    compared = buckets.select(F.col("id").alias("doc_id")).distinct()
-    sets = stored(
-        full_sets(docs.join(compared, "doc_id", "left_semi").dropDuplicates(["doc_id"]), size), folder, "sets"
-    )
+    compared = buckets.select("id").distinct()
+    holders = texts.join(compared, "id", "left_semi").select("id", "own.*")
+    sets = stored(full_sets(docs.join(holders, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"]), size), folder, "sets")
     alone = buckets.withColumn("component", F.col("id"))
     links = stored(verified(hub_pairs(alone, F.col("id")), sets, percent), folder, "links")
     groups = connected(links, f"{folder}/first")
 
-    finer = texts.join(compared, F.col("id") == F.col("doc_id"), "left_semi")
-    finer = finer.select("id", F.explode("long").alias("bucket"))
+    finer = texts.join(compared, "id", "left_semi").select("id", F.explode("long").alias("bucket"))
     grouped = with_groups(buckets.unionByName(finer), groups)
     more = verified(hub_pairs(grouped, F.xxhash64("id", "bucket")), sets, percent)
     groups = connected(more.unionByName(group_links(groups)), f"{folder}/second")
@@ -244,9 +240,30 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     apart = grouped.join(mixed_buckets.filter("low <> high").select("bucket"), "bucket").select("id", "component").distinct()
     open_sets = stored(sets.join(apart, "id"), folder, "open-sets")
     rest = verified(possible_pairs(open_sets, percent, folder), open_sets, percent)
-    final = connected(rest.unionByName(group_links(groups)).unionByName(copies), f"{folder}/final")
-    component = F.coalesce("component", "doc_id")
-    return rows.join(final.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+    final = connected(rest.unionByName(group_links(groups)), f"{folder}/final")
+    members = with_groups(texts.select("id", "digest", "own"), final)
+    first = members.groupBy("component").agg(F.min("own").alias("first"))
+    members = members.join(first, "component").select("digest", "first")
+    named = F.when(F.col("doc_id").isNotNull(), F.col("digest"))
+    return rows.withColumn("digest", named).join(members, "digest", "left").select("doc_id", "version", "n_shingles", "first")
+
+
+def _versioned(docs: DataFrame) -> DataFrame:
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("version"), text.alias("text"))
+
+
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
+    """Groups of documents linked by shingle sets of at least `percent` similarity.
+
+    Takes doc_id (an integer) and text. Returns one row per input row: doc_id,
+    n_shingles, component_id (the smallest doc_id of its group) and kept (whether
+    that is its own). Null and empty texts have no shingles and are linked with
+    nothing. Rows that share an id are judged by their own texts; a row without an id
+    is linked with nothing, has no component and is kept.
+    """
+    component = F.coalesce("first.doc_id", "doc_id")
+    return similar_texts(_versioned(docs), size, percent).select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -255,11 +272,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
-    """One row of each group of near-duplicates, with all columns; rows without an id all stay."""
-    dropped = near_duplicates(docs, size, percent).filter("not kept").select("doc_id").distinct()
-    unnamed = docs.filter("doc_id is null")
-    named = docs.filter("doc_id is not null").join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.select(*docs.columns).unionByName(unnamed)
+    """One row of each group of near-duplicates, with all columns; rows without an id all stay.
+
+    Different texts stay even where they share an id; rows that repeat an id and its text are one.
+    """
+    own = F.struct("doc_id", "version")
+    dropped = similar_texts(_versioned(docs), size, percent).filter(F.col("first") != own).select("doc_id", "version").distinct()
+    rows = docs.select(
+        F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("version")
+    )
+    named = rows.filter("doc_id is not null").join(dropped, ["doc_id", "version"], "left_anti").dropDuplicates(["doc_id", "version"])
+    return named.select("row.*").unionByName(rows.filter("doc_id is null").select("row.*"))
 
 
 def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -189,7 +189,7 @@ def log_probabilities(docs: DataFrame, training: DataFrame, options: TreeOptions
     base_score and score, both in log10. Null and empty texts are an end alone. An
     empty training table leaves every token equally unlikely.
 
-    A word is taken to be no less likely than 1e-300. Frequent tokens, at most a million, are sent to all tasks; the others are
+    Frequent tokens, at most a million, are sent to all tasks; the others are
     looked up by a join on their hash, so no task needs the whole vocabulary.
     """
     spark = docs.sparkSession
@@ -217,7 +217,7 @@ def log_probabilities(docs: DataFrame, training: DataFrame, options: TreeOptions
             if new := table.fresh():
                 symbols, suffixes, sizes = spelled(new, depth)
                 chances = np.log10(model.chance(model.states(suffixes), symbols))
-                spelling = np.concatenate([spelling, np.maximum(segment_sums(chances, sizes), -300)])
+                spelling = np.concatenate([spelling, segment_sums(chances, sizes)])
                 fresh = np.fromiter((xxh64_intdigest(w, 42) for w in new), np.uint64, len(new)).view(np.int64)
                 known = np.full(len(new), np.nan)
                 if len(heads):
@@ -256,7 +256,10 @@ def log_probabilities(docs: DataFrame, training: DataFrame, options: TreeOptions
     is_token = F.col("summary").isNull()
     value = F.when(is_token, F.log10(F.coalesce("n", F.lit(0)) + 0.1) - float(floor)).otherwise(F.col("summary.base"))
     whole = (1 - SPELLING) * F.coalesce("n", F.lit(0)) / total
-    score = F.when(is_token, F.log10(whole + SPELLING * F.pow(F.lit(10.0), "spelling"))).otherwise(F.col("summary.score"))
+    # A word that was never seen has its spelling alone, which may be too unlikely for a plain number.
+    unseen = F.col("spelling") + float(np.log10(SPELLING))
+    seen = F.log10(whole + SPELLING * F.pow(F.lit(10.0), "spelling"))
+    score = F.when(is_token, F.when(F.col("n").isNull(), unseen).otherwise(seen)).otherwise(F.col("summary.score"))
     known = F.when(is_token, F.col("n").isNotNull().cast("long")).otherwise(F.col("summary.n_known"))
     return (
         parts.join(rare, "token", "left")
