@@ -67,10 +67,18 @@ def weekly_sums(kpi: DataFrame, policy: Policy, until: date | None) -> DataFrame
     NULL counts as 0, duplicates and restated rows are summed, and a rate is a
     ratio of sums rounded half up to six places (NULL when nothing was delivered).
     """
-    rows = tracked_snapshots(kpi, policy, until)
+    return with_breaches(summed_counts(tracked_snapshots(kpi, policy, until), policy), policy)
+
+
+def summed_counts(rows: DataFrame, policy: Policy) -> DataFrame:
+    """Deliveries and issues per seller and snapshot date."""
     sums = [F.sum(F.coalesce(F.col(policy.delivered_column), F.lit(0))).alias("delivered")]
     sums += [F.sum(F.coalesce(F.col(m.issue_column), F.lit(0))).alias(f"{m.name}_issues") for m in policy.metrics]
-    agg = rows.groupBy("seller_id", "date_kpi").agg(*sums)
+    return rows.groupBy("seller_id", "date_kpi").agg(*sums)
+
+
+def with_breaches(agg: DataFrame, policy: Policy) -> DataFrame:
+    """Add each metric's rate and breach flag to summed counts."""
     cols = []
     for m in policy.metrics:
         rate = half_up_rate(F.col(f"{m.name}_issues"), F.col("delivered"))
@@ -122,8 +130,11 @@ def weekly_state(kpi: DataFrame, policy: Policy, until: date | None) -> DataFram
         step3.append(
             F.last(F.when(F.col(f"{m.name}_flag"), F.col("date_kpi")), ignorenulls=True).over(frame).alias(f"{m.name}_hist_date")
         )
-    df = df.select("*", *step3)
+    return escalated(df.select("*", *step3), policy)
+
 
+def escalated(df: DataFrame, policy: Policy) -> DataFrame:
+    """Add effective streaks, labels, actions and listing to rows with rates, flags and each metric's latest streak."""
     out = []
     for m in policy.metrics:
         flag = F.col(f"{m.name}_flag")

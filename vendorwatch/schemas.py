@@ -129,6 +129,9 @@ SEEN_EVENTS = _schema(("bucket", L), ("ids", BinaryType()))
 ENGAGEMENT_GAINS = _schema(("opened_emails", L), ("total_views", L))
 REJECTED_UPDATES = _schema(("ts", T), ("seq", L), ("status", S), ("notes", S), ("email_type", S), ("outcome", S))
 
+#: Counts per seller and week, as the loads of one run add to them.
+WEEKLY_COUNTS = _schema(("seller_id", S), ("date_kpi", DT), ("delivered", L), ("defective_issues", L), ("appearance_issues", L))
+
 OUTBOX = _schema(
     ("tracking_id", S),
     ("recipient_pos", I),
