@@ -90,7 +90,7 @@ def with_breaches(agg: DataFrame, policy: Policy) -> DataFrame:
     return agg.select("*", *flags, (F.col("date_kpi") >= F.lit(policy.tracking_start)).alias("in_history"))
 
 
-def breach_flag(issues: Column, rate: Column, threshold: float, min_issues: int) -> Column:
+def breach_flag(issues: Column, rate: Column, threshold: float | Column, min_issues: int) -> Column:
     """At least `min_issues` issues and a rounded rate strictly above the threshold."""
     return F.coalesce((issues >= F.lit(min_issues)) & (rate > F.lit(threshold)), F.lit(False))
 

@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vendorwatch.config import DEFAULT_POLICY, NO_ACTION, NOTICE_ACTIONS, SUSPENSION, Policy
-from vendorwatch.functions.ids import display_id, trim_ws
+from vendorwatch.functions.ids import display_id, loose_id_key, trim_ws
 from vendorwatch.functions.text import is_valid_email
 from vendorwatch.operators.scoring import tracked_snapshots, weekly_state
+from vendorwatch.operators.tracking import UPDATE
 from vendorwatch.plans.notify_jobs import report_normalization
 from vendorwatch.plans.scoring_jobs import seller_status_timeline
+from vendorwatch.plans.tracking_jobs import routed_requests
 from vendorwatch.sources.tables import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -91,6 +93,37 @@ def repeat_offenders(spark: SparkSession, tables_dir: str, policy: Policy = DEFA
     )
 
 
+def suspension_register(
+    spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY, suspended_days: int = 30
+) -> DataFrame:
+    """Which sellers are suspended, from when and at least until when, by the notices that were not settled in time.
+
+    A suspension starts when the time to settle a notice is over. A response with the
+    status 'Resolved', stored or in the request log, settles every notice of the seller
+    that it comes in time for. Suspensions that overlap or touch are one.
+    """
+    notices = read_table(spark, tables_dir, "notices").filter(F.col("email_type") == SUSPENSION)
+    updates = routed_requests(spark, tables_dir, policy).filter((F.col("kind") == UPDATE) & (F.col("email_type") == SUSPENSION))
+    stored = notices.filter(F.col("response_received") & (F.col("resolution_status") == "Resolved"))
+    key = loose_id_key(F.col("seller_id")).alias("key")
+    settled = updates.filter(F.col("status") == "Resolved").select(key, F.unix_micros("ts").alias("at"))
+    settled = settled.unionByName(stored.select(key, F.unix_micros("response_ts").alias("at"))).distinct()
+    # Recipients of one notice share its time, so few rows are left of a seller.
+    sent = notices.select(trim_ws("seller_id").alias("seller_id"), key, F.unix_micros("send_ts").alias("at")).distinct()
+    events = sent.unionByName(settled.withColumn("settled", F.col("at")), allowMissingColumns=True)
+    later = Window.partitionBy("key").orderBy("at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    to_settle, length = policy.suspension_hours * 3_600_000_000, suspended_days * SECONDS_PER_DAY * 1_000_000
+    events = events.withColumn("answer", F.min("settled").over(later)).filter("seller_id is not null")
+    late = events.filter(F.col("answer").isNull() | (F.col("answer") > F.col("at") + to_settle))
+    starts = late.select("seller_id", (F.col("at") + to_settle).alias("start"))
+    seller = Window.partitionBy("seller_id").orderBy("start")
+    apart = F.coalesce(F.col("start") - F.lag("start").over(seller) > length, F.lit(True)).cast("int")
+    numbered = starts.withColumn("new", apart).withColumn("number", F.sum("new").over(seller))
+    return numbered.groupBy("seller_id", "number").agg(
+        F.timestamp_micros(F.min("start")).alias("suspended_from"), F.timestamp_micros(F.max("start") + length).alias("earliest_return")
+    ).drop("number")
+
+
 def report_audit(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Sellers whose notice in the hand-edited report was added, removed or changed against scoring."""
     report = report_normalization(spark, tables_dir).select(
