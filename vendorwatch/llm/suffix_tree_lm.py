@@ -1,12 +1,12 @@
-"""A language model over a probabilistic suffix tree, learned from the whole corpus.
+"""A language model over probabilistic suffix trees, learned from the whole corpus.
 
-Texts are sequences of words and an end. Each word is spelled out in bytes, and
-the tree predicts the next byte from the longest suffix of the word so far that
+Texts are sequences of words and an end. What comes next is predicted from the
+longest run of preceding words that is a state (see `word_contexts`). Without such
+a run, a word's frequency counts, smoothed with its spelling in bytes, for which a
+second tree predicts the next byte from the longest suffix of the word so far that
 it holds as a state. A suffix becomes a state if it is frequent enough and its
-next-byte distribution diverges enough from that of the state it extends.
-Distributions are smoothed with those of shorter suffixes, so every word has a
-probability, seen or not. A word's spelling in turn smooths how often it occurs
-as a whole.
+next-byte distribution diverges enough from that of the state it extends. So every
+word has a probability, seen or not.
 """
 
 from __future__ import annotations
@@ -19,30 +19,32 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from vendorwatch.llm.batches import DistinctTokens, segment_sums, slices, utf8
+from vendorwatch.llm.batches import segment_sums, slices, utf8
 from vendorwatch.llm.tables import read_columns, run_folder, stored
+from vendorwatch.llm.word_contexts import END, HashedTokens, key_filter, learn_contexts, passes, places, run_keys, words_of
 
 #: A word's first context and last symbol, and the symbol that ends a text. No word holds either.
 SPACE, STOP = 0x20, 0x0A
-#: The end of a text in the table of token counts; no word is empty.
-END = b""
 #: Share of a word's probability that comes from its spelling; the rest is its frequency.
 SPELLING = 0.1
 
 
 @dataclass(frozen=True)
 class TreeOptions:
-    """Longest suffix, least share of all bytes for a suffix or a successor, least gain in nats.
+    """For spellings: longest suffix, least share of all bytes for a suffix or a successor, least gain in nats.
 
-    The share bounds the tree whatever the corpus holds: at most 1 / share
-    suffixes and successors of each length can reach it.
+    The share bounds this tree whatever the corpus holds: at most 1 / share
+    suffixes and successors of each length can reach it. For preceding words, which
+    have no such bound: the longest run, least count of a successor, least gain.
     """
 
     depth: int = 6
     least_share: float = 5e-6
     least_gain: float = 20.0
+    words: int = 2
+    least_count: int = 2
+    least_word_gain: float = 2.0
 
 
 def spelled(words: list[bytes], depth: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
@@ -181,95 +183,140 @@ def learn(tokens: DataFrame, folder: str, options: TreeOptions = TreeOptions())
     return grow(list(zip(often["suffix"], often["symbol"], often["n"])), totals, options)
 
 
+def token_chances(tokens: DataFrame, tree: SuffixTree, depth: int, total: int) -> DataFrame:
+    """The probability of each counted token where no context is known: key long, n long, chance double."""
+    sent = tokens.sparkSession.sparkContext.broadcast(tree.arrays())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = SuffixTree(*sent.value)
+        for batch in slices(batches, "token", 2 << 20):
+            spelling = spelling_scores(model, batch.column("token").to_pylist(), depth)
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("n"), pa.array(spelling)], ["key", "n", "spelling"])
+
+    keyed = tokens.select(F.xxhash64("token").alias("key"), "n", "token")
+    spelled_out = keyed.mapInArrow(run, "key long, n long, spelling double")
+    return spelled_out.select("key", "n", ((1 - SPELLING) * F.col("n") / total + SPELLING * F.pow(F.lit(10.0), "spelling")).alias("chance"))
+
+
+def spelling_scores(tree: SuffixTree, words: list[bytes], depth: int) -> np.ndarray:
+    """The log10 probability of each word's spelling."""
+    symbols, suffixes, sizes = spelled(words, depth)
+    return segment_sums(np.log10(tree.chance(tree.states(suffixes), symbols)), sizes)
+
+
 def log_probabilities(docs: DataFrame, training: DataFrame, options: TreeOptions = TreeOptions()) -> DataFrame:
-    """Score every whole text with a tree, and with plain token frequencies as a base, learned from `training`.
+    """Score every whole text with suffix trees, and with plain token frequencies as a base, learned from `training`.
 
     Both take doc_id (an integer) and text. Returns one row per row of `docs`,
     repeated rows and null ids included: doc_id, n_tokens, n_known, train_tokens,
     base_score and score, both in log10. Null and empty texts are an end alone. An
     empty training table leaves every token equally unlikely.
 
-    Frequent tokens, at most a million, are sent to all tasks; the others are
-    looked up by a join on their hash, so no task needs the whole vocabulary.
+    Frequent tokens and runs of words, at most a million of each length, are sent to
+    all tasks; the others are looked up by a join on their key, so no task needs the
+    whole model. A filter of fixed size keeps most runs that the model doesn't hold
+    out of that join.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "suffix-tree")
     tokens = stored(token_counts(training), folder, "tokens")
     size = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     floor = np.log10(size.n + 0.1 * (size.v + 1))
-    hashed = tokens.select(F.xxhash64("token").alias("token"), "n")
-    often = F.col("n") >= max(size.n / 1_000_000, 1000)
-    head = hashed.filter(often).orderBy("token").toPandas()
+    depth, longest, total = options.depth, options.words, max(size.n, 1)
     tree = learn(tokens, folder, options)
-    sent = spark.sparkContext.broadcast((tree.arrays(), head["token"].to_numpy(np.int64), head["n"].to_numpy(np.float64)))
-    depth, total = options.depth, max(size.n, 1)
+    chances = stored(token_chances(tokens, tree, depth, total), folder, "chances")
+    changes = learn_contexts(training, chances, folder, longest, options.least_count, options.least_word_gain)
+    counted = chances.select("key", F.col("n").alias("count"))
+    model = stored(
+        counted.join(changes, "key", "full").select("key", "count", F.coalesce("n", "count").alias("n"), F.coalesce("value", F.lit(0.0)).alias("value")),
+        folder,
+        "model",
+    )
+    often = F.col("n") >= max(size.n / 1_000_000, 50)
+    head = model.filter(often).orderBy("key").toPandas()
+    rare = model.filter(~often).select("key", "count", "value")
+    looked_up = key_filter(rare.filter("count IS NULL"))
+    heads = [head[c].to_numpy(t) for c, t in (("key", np.int64), ("count", np.float64), ("value", np.float64))]
+    sent = spark.sparkContext.broadcast((tree.arrays(), heads, looked_up))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays, heads, counts = sent.value
-        names = ["row", "token", "spelling", "summary"]
-        model = SuffixTree(*arrays)
+        arrays, (frequent, counts, values), runs = sent.value
+        names = ["row", "key", "spelling", "summary"]
+        spelling_tree = SuffixTree(*arrays)
+
+        def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Whether each key is frequent, with its count and value, or NaN and 0."""
+            if not len(frequent):
+                return np.zeros(len(keys), bool), np.full(len(keys), np.nan), np.zeros(len(keys))
+            at = np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)
+            hit = frequent[at] == keys
+            return hit, np.where(hit, counts[at], np.nan), np.where(hit, values[at], 0.0)
+
         table = None
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 4 << 20):
             if table is None or table.full():
-                table, hashes, count, spelling = DistinctTokens(), np.empty(0, np.int64), np.empty(0), np.empty(0)
-            texts = [[*t.lower().split(), END] for t in utf8(batch.column("text"))]
+                table, count, change, spelling = HashedTokens(), np.empty(0), np.empty(0), np.empty(0)
+            texts = [words_of(t) for t in utf8(batch.column("text"))]
             codes = table.codes([w for t in texts for w in t])
             if new := table.fresh():
-                symbols, suffixes, sizes = spelled(new, depth)
-                chances = np.log10(model.chance(model.states(suffixes), symbols))
-                spelling = np.concatenate([spelling, segment_sums(chances, sizes)])
-                fresh = np.fromiter((xxh64_intdigest(w, 42) for w in new), np.uint64, len(new)).view(np.int64)
-                known = np.full(len(new), np.nan)
-                if len(heads):
-                    at = np.minimum(np.searchsorted(heads, fresh), len(heads) - 1)
-                    known = np.where(heads[at] == fresh, counts[at], np.nan)
-                hashes, count = np.concatenate([hashes, fresh]), np.concatenate([count, known])
+                spelling = np.concatenate([spelling, spelling_scores(spelling_tree, new, depth)])
+                _, new_count, new_change = look_up(table.hashes[-len(new) :])
+                count, change = np.concatenate([count, new_count]), np.concatenate([change, new_change])
             lengths = np.fromiter(map(len, texts), np.int64, len(texts))
             found, letters = count[codes], spelling[codes]
-            rare = np.isnan(found)
-            base = np.where(rare, 0.0, np.log10(np.where(rare, 1, found) + 0.1) - floor)
-            score = np.where(rare, 0.0, np.log10((1 - SPELLING) * np.where(rare, 1, found) / total + SPELLING * 10**letters))
+            unsure = np.isnan(found)
+            base = np.where(unsure, 0.0, np.log10(np.where(unsure, 1, found) + 0.1) - floor)
+            score = np.where(unsure, 0.0, np.log10((1 - SPELLING) * np.where(unsure, 1, found) / total + SPELLING * 10**letters))
+            score += change[codes]
             rows = np.asarray(batch.column("row"))
+            owner, place = np.repeat(rows, lengths), places(lengths)
+            wanted = []
+            for length, keys in enumerate(run_keys(table.hashes[codes], longest + 1)[1:], 1):
+                ends = np.flatnonzero(place >= length)
+                hit, _, value = look_up(keys[ends])
+                score[ends] += value
+                ends = ends[~hit]
+                ends = ends[passes(runs, keys[ends])]
+                wanted.append((owner[ends], keys[ends]))
             summary = pa.StructArray.from_arrays(
                 [
                     batch.column("doc_id"),
                     pa.array(lengths),
-                    pa.array(segment_sums(~rare, lengths).astype(np.int64)),
+                    pa.array(segment_sums(~unsure, lengths).astype(np.int64)),
                     pa.array(segment_sums(base, lengths)),
                     pa.array(segment_sums(score, lengths)),
                 ],
                 ["doc_id", "n_tokens", "n_known", "base", "score"],
             )
-            # One row for each text, spread by its row number, then one for each rare token.
+            # One row for each text, spread by its row number, then one for each rare token or run of words.
             yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(rows), pa.nulls(len(rows), pa.float64()), summary], names)
-            owner = np.repeat(rows, lengths)[rare]
-            none = pa.nulls(len(owner), summary.type)
-            yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(hashes[codes[rare]]), pa.array(letters[rare]), none], names)
+            for owners, keys, spellings in [
+                (owner[unsure], table.hashes[codes[unsure]], pa.array(letters[unsure])),
+                *((o, k, pa.nulls(len(k), pa.float64())) for o, k in wanted),
+            ]:
+                yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(keys), spellings, pa.nulls(len(keys), summary.type)], names)
 
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.monotonically_increasing_id().alias("row")
     )
     parts = rows.mapInArrow(
-        run, "row long, token long, spelling double, summary struct<doc_id:long,n_tokens:long,n_known:long,base:double,score:double>"
+        run, "row long, key long, spelling double, summary struct<doc_id:long,n_tokens:long,n_known:long,base:double,score:double>"
     )
-    rare = hashed.filter(~often).groupBy("token").agg(F.sum("n").alias("n"))
-    is_token = F.col("summary").isNull()
-    value = F.when(is_token, F.log10(F.coalesce("n", F.lit(0)) + 0.1) - float(floor)).otherwise(F.col("summary.base"))
-    whole = (1 - SPELLING) * F.coalesce("n", F.lit(0)) / total
+    is_text, is_token = F.col("summary").isNotNull(), F.col("spelling").isNotNull()
+    base = F.log10(F.coalesce("count", F.lit(0)) + 0.1) - float(floor)
     # A word that was never seen has its spelling alone, which may be too unlikely for a plain number.
     unseen = F.col("spelling") + float(np.log10(SPELLING))
-    seen = F.log10(whole + SPELLING * F.pow(F.lit(10.0), "spelling"))
-    score = F.when(is_token, F.when(F.col("n").isNull(), unseen).otherwise(seen)).otherwise(F.col("summary.score"))
-    known = F.when(is_token, F.col("n").isNotNull().cast("long")).otherwise(F.col("summary.n_known"))
+    seen = F.log10((1 - SPELLING) * F.col("count") / total + SPELLING * F.pow(F.lit(10.0), "spelling"))
+    alone = F.when(is_token, F.when(F.col("count").isNull(), unseen).otherwise(seen)).otherwise(0.0)
     return (
-        parts.join(rare, "token", "left")
+        parts.join(rare, "key", "left")
         .groupBy("row")
         .agg(
             F.max("summary.doc_id").alias("doc_id"),
             F.sum("summary.n_tokens").alias("n_tokens"),
-            F.sum(known).alias("n_known"),
-            F.sum(value).alias("base_score"),
-            F.sum(score).alias("score"),
+            F.sum(F.when(is_text, F.col("summary.n_known")).otherwise((is_token & F.col("count").isNotNull()).cast("long"))).alias("n_known"),
+            F.sum(F.when(is_text, F.col("summary.base")).when(is_token, base).otherwise(0.0)).alias("base_score"),
+            F.sum(F.when(is_text, F.col("summary.score")).otherwise(alone + F.coalesce("value", F.lit(0.0)))).alias("score"),
         )
         .select("doc_id", "n_tokens", "n_known", F.lit(size.n).cast("long").alias("train_tokens"), "base_score", "score")
     )
