@@ -270,6 +270,28 @@ def test_archives_round_trip(spark, scratch):
     assert by_page[1].payload_digest == base64.b32encode(hashlib.sha1(b"same").digest()).decode()
 
 
+def test_damaged_archives(spark, scratch):
+    """Made-up records: a changed body, a header of 100 KB, damaged lengths, and a cut file."""
+
+    def record(name: str, body: str, size: str | None = None, header: str = "X: y") -> str:
+        block = f"HTTP/1.1 200 OK\r\n{header}\r\n\r\n{body}"
+        about = f"WARC-Type: response\r\nWARC-Record-ID: {name}\r\nWARC-Payload-Digest: sha1:STATED\r\nContent-Type: application/http"
+        return f"WARC/1.1\r\n{about}\r\nContent-Length: {size or len(block)}\r\n\r\n{block}\r\n\r\n"
+
+    parts = [record("a", "changed"), record("b", "x", "many"), record("c", "", header="Long: " + "z" * 100_000), record("d", "x", "-5")]
+    with open(f"{scratch}/one.warc", "w", newline="") as f:
+        f.write("".join(parts) + record("e", "long body " * 50_000) + record("f", "cut off")[:-9])
+    found = {r.record_id: r for r in warc.read_archives(spark, f"{scratch}/one.warc").collect()}
+    assert {k: bytes(r.payload).decode() for k, r in found.items()} == {"a": "changed", "c": "", "e": "long body " * 50_000}
+    assert all(r.payload_bytes == len(r.payload) for r in found.values())
+    assert all(r.payload_digest == base64.b32encode(hashlib.sha1(r.payload).digest()).decode() for r in found.values())
+
+
+def test_no_pages_give_no_archives(spark, scratch):
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/none")
+    assert warc.captures(warc.read_archives(spark, f"{scratch}/none")).count() == 0
+
+
 def test_separators_across_blocks_and_files(spark, scratch):
     chance, stream = random.Random(3), []
     for n in range(5):

@@ -8,7 +8,9 @@ lost; the blank lines that end a record are the writer's line separator.
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -107,7 +109,11 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, reco
 
 
 def parse_records(content: bytes) -> Iterator[tuple[list[tuple[str, str]], memoryview]]:
-    """Header fields and block of each record, by the lengths that the records state."""
+    """Header fields and block of each record, by the lengths that the records state.
+
+    A record whose length can't be read, or goes beyond the file, is left out, and
+    the next one is looked for behind its header.
+    """
     view, at = memoryview(content), 0
     while (start := content.find(b"WARC/", at)) >= 0:
         stop = content.find(b"\r\n\r\n", start)
@@ -115,9 +121,15 @@ def parse_records(content: bytes) -> Iterator[tuple[list[tuple[str, str]], memor
             return
         lines = content[start:stop].decode("utf-8", "replace").split(END)[1:]
         fields = [(k.strip().lower(), v.strip()) for k, _, v in (line.partition(":") for line in lines)]
-        size = int(dict(fields).get("content-length", 0))
-        yield fields, view[stop + 4 : stop + 4 + size]
-        at = stop + 4 + size
+        size, at = whole_number(dict(fields).get("content-length")), stop + 4
+        if size is not None and at + size <= len(content):
+            yield fields, view[at : at + size]
+            at += size
+
+
+def whole_number(text: str | None) -> int | None:
+    """The value of a header field that counts bytes; None where it is absent or damaged."""
+    return int(text) if text and text.isascii() and text.isdigit() else None
 
 
 def fields_of(lines: bytes) -> dict[str, str]:
@@ -129,8 +141,9 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     """The records of archives, gzipped or not, each file read by one task.
 
     Returns the columns of `RECORD`. `payload` has the HTTP body, or is null for
-    other records and where `payloads` is false. `payload_bytes` is the length
-    that the HTTP header states, which a revisit keeps without its payload.
+    other records and where `payloads` is false. `payload_bytes` and `payload_digest`
+    of a response are those of the body as read, so a damaged one shows; a revisit,
+    which has no body, gives the values that its headers state.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,16 +159,20 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
                     data = gzip.decompress(data)
                 for pairs, block in parse_records(data):
                     head, size, body, fields = dict(pairs), None, None, {}
+                    digest = head.get("warc-payload-digest", "").removeprefix("sha1:") or None
                     if head.get("content-type", "").startswith("application/http"):
-                        top = bytes(block[: 1 << 16]).partition(b"\r\n\r\n")[0]
+                        top, _, body = bytes(block).partition(b"\r\n\r\n")
                         fields = fields_of(top)
-                        size = int(fields.get("content-length", len(block) - len(top) - 4))
-                        body = bytes(block[len(top) + 4 :]) if payloads else None
+                        if head.get("warc-type") == "response":
+                            size, digest = len(body), base64.b32encode(hashlib.sha1(body).digest()).decode()
+                        else:
+                            size = whole_number(fields.get("content-length"))
+                        body = body if payloads else None
                     elif head.get("content-type") == "application/warc-fields":
                         fields = fields_of(bytes(block))
                     row = [head.get("warc-record-id"), head.get("warc-type"), head.get("warc-target-uri")]
                     row += [[v for k, v in pairs if k == "warc-concurrent-to"], head.get("warc-refers-to")]
-                    row += [head.get("warc-payload-digest", "").removeprefix("sha1:") or None, size, [*fields.items()], body]
+                    row += [digest, size, [*fields.items()], body]
                     rows.append(row)
                 columns = zip(*rows) if rows else [[]] * len(schema)
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
