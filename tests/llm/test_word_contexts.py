@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 from collections import Counter, defaultdict
 
@@ -10,6 +11,7 @@ import numpy as np
 import pytest
 
 from vendorwatch.llm import suffix_tree_lm, word_contexts
+from vendorwatch.session import shared_dir
 
 OPTIONS = suffix_tree_lm.TreeOptions()
 
@@ -101,3 +103,15 @@ def test_a_filter_passes_all_its_keys_and_few_others(spark):
     passed = word_contexts.passes(bitmap, keys)
     assert passed[:10_000].all() and passed[10_000:].sum() < 10
     assert not word_contexts.passes(word_contexts.key_filter(spark.createDataFrame([], "key long")), keys).any()
+
+
+def test_only_the_model_is_kept_while_texts_are_scored(spark):
+    shared = shared_dir(spark).replace("file:", "")
+    folders = lambda: {f for f in os.listdir(shared) if f.startswith("suffix-tree-")} if os.path.isdir(shared) else set()
+    before, settings = folders(), spark.conf.getAll
+    docs = spark.createDataFrame([(1, "a b a b a b"), (2, "a b c")], "doc_id long, text string")
+    scores = suffix_tree_lm.log_probabilities(docs, docs)
+    (folder,) = folders() - before
+    assert os.listdir(f"{shared}/{folder}") == ["model"]
+    assert spark.conf.getAll == settings
+    assert len(scores.collect()) == len(scores.collect()) == 2

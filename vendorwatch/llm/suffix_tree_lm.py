@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendorwatch.llm.batches import segment_sums, slices, utf8
-from vendorwatch.llm.tables import read_columns, run_folder, stored
+from vendorwatch.llm.tables import RunTables, brief_shuffles, read_columns
 from vendorwatch.llm.word_contexts import END, HashedTokens, key_filter, learn_contexts, passes, places, run_keys, words_of
 
 #: A word's first context and last symbol, and the symbol that ends a text. No word holds either.
@@ -172,14 +172,15 @@ def grow(successors: list[tuple[int, int, int]], totals: dict[int, int], options
     return tree
 
 
-def learn(tokens: DataFrame, folder: str, options: TreeOptions = TreeOptions()) -> SuffixTree:
+def learn(tokens: DataFrame, tables: RunTables, options: TreeOptions = TreeOptions()) -> SuffixTree:
     """Grow a tree from token counts. What reaches the driver is bounded by the least share."""
-    counts = stored(successor_counts(tokens, options.depth), folder, "successors")
+    counts = tables.stored(successor_counts(tokens, options.depth), "successors")
     total = counts.filter("suffix = 0").agg(F.sum("n").alias("n")).first()["n"] or 0
     least = options.least_share * total
     often = counts.filter((F.col("n") >= least) | (F.col("suffix") == 0)).toPandas()
     sums = counts.groupBy("suffix").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).toPandas()
     totals = dict(zip(sums["suffix"].tolist(), sums["n"].tolist()))
+    tables.remove("successors")
     return grow(list(zip(often["suffix"], often["symbol"], often["n"])), totals, options)
 
 
@@ -218,24 +219,27 @@ def log_probabilities(docs: DataFrame, training: DataFrame, options: TreeOptions
     out of that join.
     """
     spark = docs.sparkSession
-    folder = run_folder(spark, "suffix-tree")
-    tokens = stored(token_counts(training), folder, "tokens")
-    size = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
+    depth, longest = options.depth, options.words
+    with brief_shuffles(spark):
+        tables = RunTables(spark, "suffix-tree")
+        tokens = tables.stored(token_counts(training), "tokens")
+        size = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
+        total = max(size.n, 1)
+        tree = learn(tokens, tables, options)
+        chances = tables.stored(token_chances(tokens, tree, depth, total), "chances")
+        tables.remove("tokens")
+        changes = learn_contexts(training, chances, tables, longest, options.least_count, options.least_word_gain)
+        counted = chances.select("key", F.col("n").alias("count"))
+        changed = counted.join(changes, "key", "full")
+        model = tables.stored(
+            changed.select("key", "count", F.coalesce("n", "count").alias("n"), F.coalesce("value", F.lit(0.0)).alias("value")), "model"
+        )
+        tables.remove("chances", *(f"{kind}-{length}" for kind in ("known", "states") for length in range(1, longest + 1)))
+        often = F.col("n") >= max(size.n / 1_000_000, 50)
+        head = model.filter(often).orderBy("key").toPandas()
+        rare = model.filter(~often).select("key", "count", "value")
+        looked_up = key_filter(rare.filter("count IS NULL"))
     floor = np.log10(size.n + 0.1 * (size.v + 1))
-    depth, longest, total = options.depth, options.words, max(size.n, 1)
-    tree = learn(tokens, folder, options)
-    chances = stored(token_chances(tokens, tree, depth, total), folder, "chances")
-    changes = learn_contexts(training, chances, folder, longest, options.least_count, options.least_word_gain)
-    counted = chances.select("key", F.col("n").alias("count"))
-    model = stored(
-        counted.join(changes, "key", "full").select("key", "count", F.coalesce("n", "count").alias("n"), F.coalesce("value", F.lit(0.0)).alias("value")),
-        folder,
-        "model",
-    )
-    often = F.col("n") >= max(size.n / 1_000_000, 50)
-    head = model.filter(often).orderBy("key").toPandas()
-    rare = model.filter(~often).select("key", "count", "value")
-    looked_up = key_filter(rare.filter("count IS NULL"))
     heads = [head[c].to_numpy(t) for c, t in (("key", np.int64), ("count", np.float64), ("value", np.float64))]
     sent = spark.sparkContext.broadcast((tree.arrays(), heads, looked_up))
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from vendorwatch.llm.batches import DistinctTokens, slices, utf8
-from vendorwatch.llm.tables import stored
+from vendorwatch.llm.tables import RunTables
 
 #: The end of a text; no word is empty.
 END = b""
@@ -113,6 +113,9 @@ def successor_runs(training: DataFrame, length: int, often: np.ndarray) -> DataF
             ends = ends[passed[ends] & passed[ends - 1]]
             _, first, n = np.unique(keys[length][ends], return_index=True, return_counts=True)
             ends = ends[first]
+            # Runs of one context side by side compress better on their way to other tasks.
+            order = np.argsort(keys[length - 1][ends - 1])
+            ends, n = ends[order], n[order]
             columns = [pa.array(keys[length - 1][ends - 1]), pa.array(keys[length - 1][ends]), pa.array(n.astype(np.int64))]
             yield pa.RecordBatch.from_arrays(columns, ["context", "rest", "n"])
 
@@ -120,7 +123,7 @@ def successor_runs(training: DataFrame, length: int, often: np.ndarray) -> DataF
     return counts.groupBy("context", "rest").agg(F.sum("n").alias("n"))
 
 
-def learn_contexts(training: DataFrame, tokens: DataFrame, folder: str, longest: int, least_count: int, least_gain: float) -> DataFrame:
+def learn_contexts(training: DataFrame, tokens: DataFrame, tables: RunTables, longest: int, least_count: int, least_gain: float) -> DataFrame:
     """What each run of words adds to the log10 probability of a text that holds it: key long, n long, value double.
 
     `tokens` has the key, count n and probability `chance` of each single token. A
@@ -138,7 +141,7 @@ def learn_contexts(training: DataFrame, tokens: DataFrame, folder: str, longest:
         runs = successor_runs(training, length, often).filter(F.col("n") >= least_count)
         shorter = known.select(F.col("key").alias("rest"), F.col("chance").alias("before"))
         total = known.select(F.col("key").alias("context"), F.col("n").alias("total"))
-        runs = stored(runs.join(shorter, "rest").join(total, "context"), folder, f"runs-{length}")
+        runs = tables.stored(runs.join(shorter, "rest").join(total, "context"), f"runs-{length}")
         share = (F.col("n") - 0.5) / F.col("total")
         rest = runs.groupBy("context").agg((1 - F.sum(share)).alias("left"), F.sum("n").alias("listed"))
         after = runs.join(rest, "context").withColumn("after", share + F.col("left") * F.col("before"))
@@ -146,18 +149,18 @@ def learn_contexts(training: DataFrame, tokens: DataFrame, folder: str, longest:
             (F.col("total") - F.col("listed")) * F.log("left")
         )
         gains = after.groupBy("context").agg(F.max("left").alias("left"), F.max("total").alias("total"), gain.alias("gain"))
-        states = stored(gains.filter(F.col("gain") >= least_gain).select("context", "left", "total"), folder, f"states-{length}")
+        states = tables.stored(gains.filter(F.col("gain") >= least_gain).select("context", "left", "total"), f"states-{length}")
         chance = F.coalesce(share + F.col("left") * F.col("before"), F.col("before"))
-        known = stored(
+        known = tables.stored(
             runs.join(states.select("context", "left"), "context", "left").select(
                 longer_key(F.col("context"), F.col("rest"), length).alias("key"),
                 "n",
                 chance.alias("chance"),
                 F.log10(chance / (F.col("left") * F.col("before"))).alias("value"),
             ),
-            folder,
             f"known-{length}",
         )
+        tables.remove(f"runs-{length}")
         values.append(known.filter("value IS NOT NULL").select("key", "n", "value"))
         values.append(states.select(F.col("context").alias("key"), F.col("total").alias("n"), F.log10("left").alias("value")))
     nothing = tokens.select("key", "n", F.lit(0.0).alias("value")).filter(F.lit(False))
