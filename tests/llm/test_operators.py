@@ -71,6 +71,15 @@ def test_codes_equal_the_library(docs, texts):
     assert digest.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
 
 
+def test_a_chunk_table_decodes_only_where_asked():
+    import sentencepiece
+
+    library = sentencepiece.SentencePieceProcessor(model_file=piece_codec.model_in())
+    packing, coding = piece_codec.ChunkTable(library, decodes=False), piece_codec.ChunkTable(library)
+    assert packing.codes(["one", "", "one"]).tolist() == coding.codes(["one", "", "one"]).tolist() == [0, 1, 0]
+    assert packing.ids == coding.ids and packing.decoded == [] and coding.decoded == [" one", " "]
+
+
 def test_near_duplicates_match_all_pairs(spark, docs, texts):
     def shingled(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").encode().lower().decode())

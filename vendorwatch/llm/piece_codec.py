@@ -40,10 +40,11 @@ def chunks(text: str) -> list[str]:
 
 
 class ChunkTable:
-    """What each distinct chunk of a task is encoded and decoded to, by number."""
+    """What each distinct chunk of a task is encoded and, where asked for, decoded to, by number."""
 
-    def __init__(self, processor):
+    def __init__(self, processor, decodes: bool = True):
         self.processor = processor
+        self.decodes = decodes
         self.numbers = DistinctTokens()
         self.ids: list[list[int]] = []
         self.decoded: list[str] = []
@@ -54,7 +55,8 @@ class ChunkTable:
             # A marker with nothing behind it is a piece of its own.
             ids = [i or [self.processor.piece_to_id(MARK)] for i in self.processor.encode(new, num_threads=1)]
             self.ids += ids
-            self.decoded += [" " + d for d in self.processor.decode(ids, num_threads=1)]
+            if self.decodes:
+                self.decoded += [" " + d for d in self.processor.decode(ids, num_threads=1)]
         return codes
 
 
@@ -66,7 +68,7 @@ def check_model(processor) -> None:
         raise ValueError(f"piece {crossing!r} crosses a white-space marker; its texts can't be cut into chunks")
 
 
-def _coded(docs: DataFrame, model_path: str, columns: str, finish: Callable[..., list[pa.Array]]) -> DataFrame:
+def _coded(docs: DataFrame, model_path: str, columns: str, finish: Callable[..., list[pa.Array]], decodes: bool = True) -> DataFrame:
     """Run the chunk table over all texts; `finish` turns a slice's chunk numbers into columns."""
     import sentencepiece
 
@@ -76,10 +78,11 @@ def _coded(docs: DataFrame, model_path: str, columns: str, finish: Callable[...,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        table = ChunkTable(processor)
+        table = ChunkTable(processor, decodes)
         for batch in slices(batches, "text", 4 << 20):
             if table.numbers.full():
-                table = ChunkTable(processor)
+                del table  # so that there are never two tables in memory
+                table = ChunkTable(processor, decodes)
             parts = [chunks(t) for t in batch.column("text").to_pylist()]
             codes = table.codes([c for p in parts for c in p])
             counts = np.fromiter(map(len, parts), np.int64, len(parts))
@@ -146,7 +149,7 @@ def packed_ids(docs: DataFrame, model_path: str) -> DataFrame:
         ids = ids.astype("<u2")
         return [pa.array([ids[a : b - 1].tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary())]
 
-    return _coded(docs, model_path, "data binary", finish)
+    return _coded(docs, model_path, "data binary", finish, decodes=False)
 
 
 def coding_digests(docs: DataFrame, model_path: str) -> DataFrame:
