@@ -6,6 +6,7 @@ import base64
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -80,6 +81,20 @@ def test_a_chunk_table_decodes_only_where_asked():
     assert packing.ids == coding.ids and packing.decoded == [] and coding.decoded == [" one", " "]
 
 
+def test_a_chunk_table_takes_few_bytes_a_chunk():
+    import sentencepiece
+
+    table = piece_codec.ChunkTable(sentencepiece.SentencePieceProcessor(model_file=piece_codec.model_in()), decodes=False)
+    words = [f"word{n}" for n in range(50_000)]
+    tracemalloc.start()
+    try:
+        table.codes(words)
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held < 150 * len(words)
+
+
 def test_near_duplicates_match_all_pairs(spark, docs, texts):
     def shingled(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").encode().lower().decode())

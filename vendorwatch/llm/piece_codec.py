@@ -11,7 +11,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -40,25 +42,35 @@ def chunks(text: str) -> list[str]:
 
 
 class ChunkTable:
-    """What each distinct chunk of a task is encoded and, where asked for, decoded to, by number."""
+    """What each distinct chunk of a task is encoded and, where asked for, decoded to, by number.
+
+    The ids of all chunks stand one after another in `ids`; `starts` has where each
+    chunk's begin, and one more number, where the next chunk's will.
+    """
 
     def __init__(self, processor, decodes: bool = True):
         self.processor = processor
         self.decodes = decodes
         self.numbers = DistinctTokens()
-        self.ids: list[list[int]] = []
+        self.ids = array("i")
+        self.starts = array("q", [0])
         self.decoded: list[str] = []
 
     def codes(self, parts: list[str]) -> np.ndarray:
         codes = self.numbers.codes(parts)
-        if new := self.numbers.fresh():
+        for new in batched(self.numbers.fresh(), 10_000):
             # A marker with nothing behind it is a piece of its own.
-            ids = [i or [self.processor.piece_to_id(MARK)] for i in self.processor.encode(new, num_threads=1)]
-            self.ids += ids
+            ids = [i or [self.processor.piece_to_id(MARK)] for i in self.processor.encode(list(new), num_threads=1)]
+            for i in ids:
+                self.ids.extend(i)
+                self.starts.append(len(self.ids))
             if self.decodes:
                 self.decoded += [" " + d for d in self.processor.decode(ids, num_threads=1)]
         return codes
 
+    def ids_of(self, code: int) -> array:
+        return self.ids[self.starts[code] : self.starts[code + 1]]
+
 
 def check_model(processor) -> None:
     """Reject a model with pieces that cross from one marked word into the next."""
@@ -79,7 +91,7 @@ def _coded(docs: DataFrame, model_path: str, columns: str, finish: Callable[...,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         table = ChunkTable(processor, decodes)
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text", 1 << 20):
             if table.numbers.full():
                 del table  # so that there are never two tables in memory
                 table = ChunkTable(processor, decodes)
@@ -105,15 +117,13 @@ def _decoded(table: ChunkTable, numbers: list[int]) -> str:
 
 def _joined_ids(table: ChunkTable, codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in one array, with an end id behind each text, and where each text starts and ends."""
-    end = [table.processor.eos_id()]
-    used, codes_in_use = np.unique(codes, return_inverse=True)
-    runs = [*map(table.ids.__getitem__, used.tolist()), end]
-    sizes = np.fromiter(map(len, runs), np.int64, len(runs))
-    flat = np.fromiter((i for r in runs for i in r), np.int32, int(sizes.sum()))
-    # The end id follows each text's chunks as one more run.
-    order = np.insert(codes_in_use, np.cumsum(counts), len(used))
-    ids = ragged_take(flat, (np.cumsum(sizes) - sizes)[order], sizes[order])
-    before = np.concatenate([[0], np.cumsum(sizes[order])])
+    # The end id follows each text's chunks as one more chunk.
+    flat = np.append(np.asarray(table.ids), np.int32(table.processor.eos_id()))
+    starts = np.asarray(table.starts)
+    order = np.insert(codes, np.cumsum(counts), len(starts) - 1)
+    sizes = np.diff(starts, append=len(flat))[order]
+    ids = ragged_take(flat, starts[order], sizes)
+    before = np.concatenate([[0], np.cumsum(sizes)])
     return ids, before[np.concatenate([[0], np.cumsum(counts + 1)])]
 
 
@@ -163,7 +173,7 @@ def coding_digests(docs: DataFrame, model_path: str) -> DataFrame:
 
     def finish(table: ChunkTable, codes: np.ndarray, counts: np.ndarray) -> list[pa.Array]:
         used, codes_in_use = np.unique(codes, return_inverse=True)
-        printed = [" ".join(map(str, table.ids[c])) + " " for c in used.tolist()]
+        printed = [" ".join(map(str, table.ids_of(c))) + " " for c in used.tolist()]
         end = str(table.processor.eos_id())
         lines = ["".join(map(printed.__getitem__, n)) + end for n in _per_text(codes_in_use, counts)]
         texts = (_decoded(table, n) for n in _per_text(codes, counts))
