@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 
 from vendorwatch.llm import suffix_tree_lm, word_contexts
 from vendorwatch.session import shared_dir
@@ -97,6 +98,33 @@ def test_keys_agree_between_tasks_and_columns(spark):
     assert len({*one, *two[1:], *three[2:]}) == 50 + 49 + 48
 
 
+def test_runs_are_counted_whole_however_many_parts_there_are(spark, texts):
+    """Tasks exchange a few packed rows for each part of the keys, not a row for each run."""
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(5)
+    hashes = {w: xxhash.xxh64_intdigest(w.encode(), 42) for t in texts for w in tokens(t)}
+    expected = Counter(pair for t in texts for pair in zip(tokens(t), tokens(t)[1:]))
+    signed = lambda word: int(np.uint64(hashes[word]).astype(np.int64))
+    expected = {(signed(a), signed(b)): n for (a, b), n in expected.items() if n >= 2}
+    coded = word_contexts.coded_texts(docs).cache()
+    assert coded.count() < len(texts)
+    everything = np.full(2**word_contexts.FILTER_BITS // 8, 255, np.uint8)
+    for bits in (1, 5, 18):
+        found = word_contexts.successor_runs(coded, 1, everything, 2, bits).collect()
+        assert len(found) == len(expected) and {(r.context, r.rest): r.n for r in found} == expected
+    assert word_contexts.part_bits(0) == 1 and word_contexts.part_bits(10**10) > word_contexts.part_bits(10**8)
+
+
+def test_look_ups_in_many_parts_change_no_score(spark, texts, monkeypatch):
+    docs = spark.createDataFrame([*enumerate(texts), (None, "unseen the red fox")], "doc_id long, text string")
+    training = docs.filter("doc_id % 3 <> 0")
+    few = sorted(suffix_tree_lm.log_probabilities(docs, training).collect(), key=str)
+    monkeypatch.setattr(word_contexts, "PART_WORDS", 50)
+    many = sorted(suffix_tree_lm.log_probabilities(docs, training).collect(), key=str)
+    assert len(few) == len(many) == len(texts) + 1
+    for one, other in zip(few, many):
+        assert one[:4] == other[:4] and one[4:] == pytest.approx(other[4:])
+
+
 def test_a_filter_passes_all_its_keys_and_few_others(spark):
     keys = np.random.default_rng(2).integers(-(2**63), 2**63 - 1, 20_000)
     bitmap = word_contexts.key_filter(spark.createDataFrame([(int(k),) for k in keys[:10_000]], "key long"))

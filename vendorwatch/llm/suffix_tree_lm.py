@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,20 @@ from pyspark.sql import functions as F
 
 from vendorwatch.llm.batches import segment_sums, slices, utf8
 from vendorwatch.llm.tables import RunTables, brief_shuffles, read_columns
-from vendorwatch.llm.word_contexts import END, HashedTokens, key_filter, learn_contexts, passes, places, run_keys, words_of
+from vendorwatch.llm.word_contexts import (
+    END,
+    HashedTokens,
+    key_filter,
+    key_part,
+    learn_contexts,
+    parcels,
+    part_bits,
+    passes,
+    places,
+    run_keys,
+    unpacked,
+    words_of,
+)
 
 #: A word's first context and last symbol, and the symbol that ends a text. No word holds either.
 SPACE, STOP = 0x20, 0x0A
@@ -205,6 +219,13 @@ def spelling_scores(tree: SuffixTree, words: list[bytes], depth: int) -> np.ndar
     return segment_sums(np.log10(tree.chance(tree.states(suffixes), symbols)), sizes)
 
 
+def alone(counts: np.ndarray, spellings: np.ndarray, total: int) -> np.ndarray:
+    """The log10 probability of words where no context is known, from their counts and spellings."""
+    seen = np.log10((1 - SPELLING) * np.maximum(counts, 1) / total + SPELLING * 10**spellings)
+    # A word that was never seen has its spelling alone, which may be too unlikely for a plain number.
+    return np.where(counts > 0, seen, spellings + np.log10(SPELLING))
+
+
 def log_probabilities(docs: DataFrame, training: DataFrame, options: TreeOptions = TreeOptions()) -> DataFrame:
     """Score every whole text with suffix trees, and with plain token frequencies as a base, learned from `training`.
 
@@ -214,9 +235,9 @@ def log_probabilities(docs: DataFrame, training: DataFrame, options: TreeOptions
     empty training table leaves every token equally unlikely.
 
     Frequent tokens and runs of words, at most a million of each length, are sent to
-    all tasks; the others are looked up by a join on their key, so no task needs the
-    whole model. A filter of fixed size keeps most runs that the model doesn't hold
-    out of that join.
+    all tasks; the others are looked up in parts of the key space, so no task needs
+    the whole model, and parts stay equally large as the texts grow. A filter of fixed
+    size keeps most words and runs that the model doesn't hold out of that join.
     """
     spark = docs.sparkSession
     depth, longest = options.depth, options.words
@@ -228,7 +249,7 @@ def log_probabilities(docs: DataFrame, training: DataFrame, options: TreeOptions
         tree = learn(tokens, tables, options)
         chances = tables.stored(token_chances(tokens, tree, depth, total), "chances")
         tables.remove("tokens")
-        changes = learn_contexts(training, chances, tables, longest, options.least_count, options.least_word_gain)
+        changes = learn_contexts(training, chances, size.n, tables, longest, options.least_count, options.least_word_gain)
         counted = chances.select("key", F.col("n").alias("count"))
         changed = counted.join(changes, "key", "full")
         model = tables.stored(
@@ -238,14 +259,19 @@ def log_probabilities(docs: DataFrame, training: DataFrame, options: TreeOptions
         often = F.col("n") >= max(size.n / 1_000_000, 50)
         head = model.filter(often).orderBy("key").toPandas()
         rare = model.filter(~often).select("key", "count", "value")
-        looked_up = key_filter(rare.filter("count IS NULL"))
+        looked_up = key_filter(rare)
+        size_of_texts = docs.agg(F.sum(F.octet_length(F.col("text").cast("string"))).alias("n")).first().n or 0
+    # Only some of the words, about one in 6 bytes, are rare, so a part takes those of more text than in learning.
+    bits = part_bits(size_of_texts // 16)
     floor = np.log10(size.n + 0.1 * (size.v + 1))
     heads = [head[c].to_numpy(t) for c, t in (("key", np.int64), ("count", np.float64), ("value", np.float64))]
     sent = spark.sparkContext.broadcast((tree.arrays(), heads, looked_up))
+    fields = ["row", "doc_id", "n_tokens", "n_known", "base_score", "score"]
+    names = ["part", "row", "key", "spelling", "texts"]
+    texts_type = pa.list_(pa.struct(list(zip(fields, [pa.int64()] * 4 + [pa.float64()] * 2))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays, (frequent, counts, values), runs = sent.value
-        names = ["row", "key", "spelling", "summary"]
+        arrays, (frequent, counts, values), others = sent.value
         spelling_tree = SuffixTree(*arrays)
 
         def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -264,64 +290,64 @@ def log_probabilities(docs: DataFrame, training: DataFrame, options: TreeOptions
             codes = table.codes([w for t in texts for w in t])
             if new := table.fresh():
                 spelling = np.concatenate([spelling, spelling_scores(spelling_tree, new, depth)])
-                _, new_count, new_change = look_up(table.hashes[-len(new) :])
+                hit, new_count, new_change = look_up(table.hashes[-len(new) :])
+                new_count[~hit & ~passes(others, table.hashes[-len(new) :])] = 0
                 count, change = np.concatenate([count, new_count]), np.concatenate([change, new_change])
             lengths = np.fromiter(map(len, texts), np.int64, len(texts))
             found, letters = count[codes], spelling[codes]
             unsure = np.isnan(found)
-            base = np.where(unsure, 0.0, np.log10(np.where(unsure, 1, found) + 0.1) - floor)
-            score = np.where(unsure, 0.0, np.log10((1 - SPELLING) * np.where(unsure, 1, found) / total + SPELLING * 10**letters))
+            base = np.where(unsure, 0.0, np.log10(found + 0.1) - floor)
+            score = np.where(unsure, 0.0, alone(found, letters, total))
             score += change[codes]
             rows = np.asarray(batch.column("row"))
             owner, place = np.repeat(rows, lengths), places(lengths)
-            wanted = []
+            # Each word that may be a rare one with its spelling, then each run of words that may be in the model.
+            wanted = [(owner[unsure], table.hashes[codes[unsure]], letters[unsure])]
             for length, keys in enumerate(run_keys(table.hashes[codes], longest + 1)[1:], 1):
                 ends = np.flatnonzero(place >= length)
                 hit, _, value = look_up(keys[ends])
                 score[ends] += value
                 ends = ends[~hit]
-                ends = ends[passes(runs, keys[ends])]
-                wanted.append((owner[ends], keys[ends]))
-            summary = pa.StructArray.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array(lengths),
-                    pa.array(segment_sums(~unsure, lengths).astype(np.int64)),
-                    pa.array(segment_sums(base, lengths)),
-                    pa.array(segment_sums(score, lengths)),
-                ],
-                ["doc_id", "n_tokens", "n_known", "base", "score"],
+                ends = ends[passes(others, keys[ends])]
+                wanted.append((owner[ends], keys[ends], np.full(len(ends), np.nan)))
+            owners, keys, spellings = map(np.concatenate, zip(*wanted))
+            packed = parcels(keys, bits, {"row": owners, "key": keys, "spelling": spellings})
+            yield pa.RecordBatch.from_arrays([*packed.columns, pa.nulls(packed.num_rows, texts_type)], names)
+            sums = [segment_sums(found > 0, lengths).astype(np.int64), segment_sums(base, lengths), segment_sums(score, lengths)]
+            summary = pa.StructArray.from_arrays([pa.array(rows), batch.column("doc_id"), pa.array(lengths), *map(pa.array, sums)], fields)
+            part = pa.array([crc32(rows[:1].tobytes()) % 2**bits], pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [part, *[pa.nulls(1, pa.binary())] * 3, pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), summary)], names
             )
-            # One row for each text, spread by its row number, then one for each rare token or run of words.
-            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(rows), pa.nulls(len(rows), pa.float64()), summary], names)
-            for owners, keys, spellings in [
-                (owner[unsure], table.hashes[codes[unsure]], pa.array(letters[unsure])),
-                *((o, k, pa.nulls(len(k), pa.float64())) for o, k in wanted),
-            ]:
-                yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(keys), spellings, pa.nulls(len(keys), summary.type)], names)
+
+    def add_up(part: pa.Table, known: pa.Table) -> pa.Table:
+        """What the words and runs of a part add to each text, and the texts' own rows that came with it."""
+        owners, keys, spellings = unpacked(part, "row", np.int64), unpacked(part, "key", np.int64), unpacked(part, "spelling", np.float64)
+        known = known.sort_by("key")
+        own, counts, values = (np.append(known.column(c).to_numpy(), 0) for c in ("key", "count", "value"))
+        at = np.searchsorted(own[:-1], keys)
+        hit = (own[at] == keys) & (at < known.num_rows)
+        count, score = np.where(hit, counts[at], 0), np.where(hit, values[at], 0.0)
+        word, base = np.flatnonzero(~np.isnan(spellings)), np.zeros(len(keys))
+        base[word] = np.log10(count[word] + 0.1) - floor
+        score[word] += alone(count[word], spellings[word], total)
+        rows, which = np.unique(owners, return_inverse=True)
+        n_known, base, score = (np.bincount(which, weights=w, minlength=len(rows)) for w in (count > 0, base, score))
+        none = pa.nulls(len(rows), pa.int64())
+        sums = pa.table([pa.array(rows), none, none, *(pa.array(n.astype(t)) for n, t in ((n_known, int), (base, float), (score, float)))], fields)
+        texts = [c.flatten() for c in part.column("texts").chunks]
+        return pa.concat_tables([sums, *(pa.Table.from_struct_array(t) for t in texts if len(t))])
 
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.monotonically_increasing_id().alias("row")
     )
-    parts = rows.mapInArrow(
-        run, "row long, key long, spelling double, summary struct<doc_id:long,n_tokens:long,n_known:long,base:double,score:double>"
-    )
-    is_text, is_token = F.col("summary").isNotNull(), F.col("spelling").isNotNull()
-    base = F.log10(F.coalesce("count", F.lit(0)) + 0.1) - float(floor)
-    # A word that was never seen has its spelling alone, which may be too unlikely for a plain number.
-    unseen = F.col("spelling") + float(np.log10(SPELLING))
-    seen = F.log10((1 - SPELLING) * F.col("count") / total + SPELLING * F.pow(F.lit(10.0), "spelling"))
-    alone = F.when(is_token, F.when(F.col("count").isNull(), unseen).otherwise(seen)).otherwise(0.0)
+    result = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double"
+    parts = rows.mapInArrow(run, f"part int, row binary, key binary, spelling binary, texts array<struct<{result}>>")
+    known = rare.select(key_part(F.col("key"), bits).alias("part"), "key", F.coalesce("count", F.lit(0)).alias("count"), "value")
+    sums = parts.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(add_up, result)
     return (
-        parts.join(rare, "key", "left")
-        .groupBy("row")
-        .agg(
-            F.max("summary.doc_id").alias("doc_id"),
-            F.sum("summary.n_tokens").alias("n_tokens"),
-            F.sum(F.when(is_text, F.col("summary.n_known")).otherwise((is_token & F.col("count").isNotNull()).cast("long"))).alias("n_known"),
-            F.sum(F.when(is_text, F.col("summary.base")).when(is_token, base).otherwise(0.0)).alias("base_score"),
-            F.sum(F.when(is_text, F.col("summary.score")).otherwise(alone + F.coalesce("value", F.lit(0.0)))).alias("score"),
-        )
+        sums.groupBy("row")
+        .agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
         .select("doc_id", "n_tokens", "n_known", F.lit(size.n).cast("long").alias("train_tokens"), "base_score", "score")
     )
 

@@ -27,6 +27,8 @@ END = b""
 FILTER_BITS = 27
 #: Bits in one of the bitmaps that Spark builds.
 BITMAP = 32_768
+#: About how many words of text there are for each part of the keys, which bounds what a task holds at once.
+PART_WORDS = 1_000_000
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -59,14 +61,18 @@ def longer_key(context: Column, rest: Column, length: int) -> Column:
     return F.shiftleft(context, turn).bitwiseOR(F.shiftrightunsigned(context, 64 - turn)).bitwiseXOR(rest)
 
 
+def longer_keys(context: np.ndarray, rest: np.ndarray, length: int) -> np.ndarray:
+    """The same for arrays."""
+    turn, context = _turn(length), context.view(np.uint64)
+    return ((context << np.uint64(turn) | context >> np.uint64(64 - turn)) ^ rest.view(np.uint64)).view(np.int64)
+
+
 def run_keys(hashes: np.ndarray, longest: int) -> list[np.ndarray]:
     """Keys of the runs of 1 to `longest` words that end at each token; those that begin in an earlier text mean nothing."""
-    keys = [hashes.view(np.uint64)]
+    keys = [hashes]
     for length in range(1, longest):
-        turn = _turn(length)
-        before = np.roll(keys[-1], 1)
-        keys.append((before << np.uint64(turn) | before >> np.uint64(64 - turn)) ^ keys[-1])
-    return [k.view(np.int64) for k in keys]
+        keys.append(longer_keys(np.roll(keys[-1], 1), keys[-1], length))
+    return keys
 
 
 def places(lengths: np.ndarray) -> np.ndarray:
@@ -91,39 +97,95 @@ def passes(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return bitmap[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1
 
 
-def successor_runs(training: DataFrame, length: int, often: np.ndarray) -> DataFrame:
-    """How often each context of `length` words is followed by each word: context long, rest long, n long.
+def part_bits(words: int) -> int:
+    """How many leading bits of a key name its part, so that parts stay equally large as a corpus grows."""
+    return max(1, (words // PART_WORDS).bit_length())
+
+
+def key_part(key: Column, bits: int) -> Column:
+    """The part that a key belongs to."""
+    return F.shiftrightunsigned(key, 64 - bits).cast("int")
+
+
+def parcels(keys: np.ndarray, bits: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row for each part with any of the `keys`: part int, and as binary what each column holds for these keys."""
+    parts = (keys.view(np.uint64) >> np.uint64(64 - bits)).astype(np.uint16 if bits <= 16 else np.int32)
+    order = np.argsort(parts, kind="stable")
+    found, starts = np.unique(parts[order], return_index=True)
+    bounds = np.append(starts, len(keys))
+    packed = [
+        pa.Array.from_buffers(pa.binary(), len(found), [None, pa.py_buffer((bounds * c.itemsize).astype(np.int32)), pa.py_buffer(c[order])])
+        for c in columns.values()
+    ]
+    return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), *packed], ["part", *columns])
+
+
+def unpacked(table: pa.Table, column: str, kind: type) -> np.ndarray:
+    """The numbers that the rows of a binary column hold together."""
+    return np.frombuffer(b"".join(table.column(column).drop_null().to_pylist()), kind)
+
 
-    `rest` is the key of the run without its first word. Only runs whose context
-    and rest both pass the filter `often` are counted.
+def coded_texts(docs: DataFrame) -> DataFrame:
+    """Texts as numbers of their words, so that they are cut into words once: hashes, codes and lengths binary.
+
+    A row holds several texts: the hashes of their distinct words, which of these
+    each word is, and how many words each text has.
     """
-    sent = training.sparkSession.sparkContext.broadcast(often)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = None
         for batch in slices(batches, "text"):
-            if table is None or table.full():
-                table = HashedTokens()
+            table = HashedTokens()
             texts = [words_of(t) for t in utf8(batch.column("text"))]
-            codes = table.codes([w for t in texts for w in t])
+            codes = table.codes([w for t in texts for w in t]).astype(np.uint32)
             table.fresh()
-            keys = run_keys(table.hashes[codes], length + 1)
-            ends = np.flatnonzero(places(np.fromiter(map(len, texts), np.int64, len(texts))) >= length)
-            passed = passes(sent.value, keys[length - 1])
-            ends = ends[passed[ends] & passed[ends - 1]]
-            _, first, n = np.unique(keys[length][ends], return_index=True, return_counts=True)
-            ends = ends[first]
-            # Runs of one context side by side compress better on their way to other tasks.
-            order = np.argsort(keys[length - 1][ends - 1])
-            ends, n = ends[order], n[order]
-            columns = [pa.array(keys[length - 1][ends - 1]), pa.array(keys[length - 1][ends]), pa.array(n.astype(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, ["context", "rest", "n"])
-
-    counts = training.select("text").mapInArrow(run, "context long, rest long, n long")
-    return counts.groupBy("context", "rest").agg(F.sum("n").alias("n"))
-
-
-def learn_contexts(training: DataFrame, tokens: DataFrame, tables: RunTables, longest: int, least_count: int, least_gain: float) -> DataFrame:
+            lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+            row = [table.hashes.tobytes(), pa.compress(codes.tobytes(), "zstd", asbytes=True), lengths.tobytes()]
+            yield pa.RecordBatch.from_arrays([pa.array([c], pa.binary()) for c in row], ["hashes", "codes", "lengths"])
+
+    return docs.select("text").mapInArrow(run, "hashes binary, codes binary, lengths binary")
+
+
+def successor_runs(texts: DataFrame, length: int, often: np.ndarray, least_count: int, bits: int) -> DataFrame:
+    """How often each context of `length` words is followed by each word: context long, rest long, n long.
+
+    `texts` are coded, and `rest` is the key of the run without its first word. Only
+    runs seen `least_count` times are returned, so only those are counted whose
+    context and rest both pass the filter `often`.
+    """
+    sent = texts.sparkSession.sparkContext.broadcast(often)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                hashes, codes, lengths = (batch.column(c)[row].as_py() for c in ("hashes", "codes", "lengths"))
+                lengths = np.frombuffer(lengths, np.int64)
+                codes = np.frombuffer(pa.decompress(codes, 4 * int(lengths.sum()), "zstd"), np.uint32)
+                *_, shorter, keys = run_keys(np.frombuffer(hashes, np.int64)[codes], length + 1)
+                passed = passes(sent.value, shorter)
+                ends = np.flatnonzero(passed & np.roll(passed, 1) & (places(lengths) >= length))
+                _, first, n = np.unique(keys[ends], return_index=True, return_counts=True)
+                ends = ends[first]
+                # Runs of one context side by side compress better on their way to other tasks.
+                order = np.argsort(shorter[ends - 1])
+                ends, n = ends[order], n[order].astype(np.int32)
+                yield parcels(keys[ends], bits, {"context": shorter[ends - 1], "rest": shorter[ends], "n": n})
+
+    def add_up(part: pa.Table) -> pa.Table:
+        context, rest, n = unpacked(part, "context", np.int64), unpacked(part, "rest", np.int64), unpacked(part, "n", np.int32)
+        keys = longer_keys(context, rest, length)
+        order = np.argsort(keys)
+        starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+        n = np.add.reduceat(n[order], starts, dtype=np.int64)
+        first = order[starts[n >= least_count]]
+        return pa.table({"context": context[first], "rest": rest[first], "n": n[n >= least_count]})
+
+    counted = texts.mapInArrow(run, "part int, context binary, rest binary, n binary")
+    return counted.groupBy("part").applyInArrow(add_up, "context long, rest long, n long")
+
+
+def learn_contexts(
+    training: DataFrame, tokens: DataFrame, total_words: int, tables: RunTables, longest: int, least_count: int, least_gain: float
+) -> DataFrame:
     """What each run of words adds to the log10 probability of a text that holds it: key long, n long, value double.
 
     `tokens` has the key, count n and probability `chance` of each single token. A
@@ -135,10 +197,11 @@ def learn_contexts(training: DataFrame, tokens: DataFrame, tables: RunTables, lo
     context changes can be told apart from what shorter ones gave. Values are these
     changes, and a text's score is the sum over all runs in it.
     """
-    known, values = tokens, []
+    known, values, bits = tokens, [], part_bits(total_words)
+    texts = tables.stored(coded_texts(training), "texts") if longest else None
     for length in range(1, longest + 1):
         often = key_filter(known.filter(F.col("n") >= least_count))
-        runs = successor_runs(training, length, often).filter(F.col("n") >= least_count)
+        runs = successor_runs(texts, length, often, least_count, bits)
         shorter = known.select(F.col("key").alias("rest"), F.col("chance").alias("before"))
         total = known.select(F.col("key").alias("context"), F.col("n").alias("total"))
         runs = tables.stored(runs.join(shorter, "rest").join(total, "context"), f"runs-{length}")
@@ -163,6 +226,8 @@ def learn_contexts(training: DataFrame, tokens: DataFrame, tables: RunTables, lo
         tables.remove(f"runs-{length}")
         values.append(known.filter("value IS NOT NULL").select("key", "n", "value"))
         values.append(states.select(F.col("context").alias("key"), F.col("total").alias("n"), F.log10("left").alias("value")))
+    if longest:
+        tables.remove("texts")
     nothing = tokens.select("key", "n", F.lit(0.0).alias("value")).filter(F.lit(False))
     changes = reduce(DataFrame.unionByName, values, nothing)
     return changes.groupBy("key").agg(F.max("n").alias("n"), F.sum("value").alias("value"))
