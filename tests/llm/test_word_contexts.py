@@ -143,3 +143,20 @@ def test_only_the_model_is_kept_while_texts_are_scored(spark):
     assert os.listdir(f"{shared}/{folder}") == ["model"]
     assert spark.conf.getAll == settings
     assert len(scores.collect()) == len(scores.collect()) == 2
+
+
+def test_each_turn_counts_its_own_share_of_the_runs(spark, texts):
+    """Only one share is exchanged between tasks at a time, and together they are all runs."""
+    coded = word_contexts.coded_texts(spark.createDataFrame([(t,) for t in texts], "text string")).cache()
+    everything = np.full(2**word_contexts.FILTER_BITS // 8, 255, np.uint8)
+    whole = sorted(word_contexts.successor_runs(coded, 1, everything, 2, 1).collect())
+    shares = [word_contexts.successor_runs(coded, 1, everything, 2, 1, turn, 3).collect() for turn in range(3)]
+    assert all(0 < len(share) < len(whole) for share in shares)
+    assert sorted(row for share in shares for row in share) == whole
+
+
+def test_the_stored_model_has_one_row_for_each_part_of_the_keys(spark):
+    rows = [(1, 2, 0.5), (-1, 3, 1.0), (1, 0, 0.25), (7, 0, -1.0)]
+    model = suffix_tree_lm.packed_model(spark.createDataFrame(rows, "key long, count long, value double").repartition(3), 1)
+    found = {r.part: [np.frombuffer(c, t).tolist() for c, t in zip(r[1:], (np.int64, np.int64, np.float64))] for r in model.collect()}
+    assert found == {0: [[1, 7], [2, 0], [0.75, -1.0]], 1: [[-1], [3], [1.0]]}

@@ -11,7 +11,6 @@ word has a probability, seen or not.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -21,13 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendorwatch.llm.batches import segment_sums, slices, utf8
+from vendorwatch.llm.batches import joined, segment_sums, slices, utf8
 from vendorwatch.llm.tables import RunTables, brief_shuffles, read_columns
 from vendorwatch.llm.word_contexts import (
-    END,
     HashedTokens,
+    coded_texts,
     key_filter,
-    key_part,
     learn_contexts,
     parcels,
     part_bits,
@@ -35,6 +33,7 @@ from vendorwatch.llm.word_contexts import (
     places,
     run_keys,
     unpacked,
+    word_counts,
     words_of,
 )
 
@@ -42,6 +41,8 @@ from vendorwatch.llm.word_contexts import (
 SPACE, STOP = 0x20, 0x0A
 #: Share of a word's probability that comes from its spelling; the rest is its frequency.
 SPELLING = 0.1
+#: How many of the most frequent words and runs of words are sent to all tasks, at most.
+FREQUENT = 500_000
 
 
 @dataclass(frozen=True)
@@ -78,36 +79,39 @@ def spelled(words: list[bytes], depth: int) -> tuple[np.ndarray, list[np.ndarray
     return buffer[at], codes, sizes
 
 
-def token_counts(docs: DataFrame) -> DataFrame:
-    """How often each lower-cased word, and the end, occurs: token binary, n long."""
+def successor_counts(tokens: DataFrame, depth: int, least: float, bits: int) -> DataFrame:
+    """How often each byte follows each suffix of up to `depth` bytes, and any byte does: suffix, symbol, n and total long.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 16 << 20):
-            found: Counter = Counter()
-            for text in utf8(batch.column("text")):
-                found.update(text.lower().split())
-            found[END] = batch.num_rows
-            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], ["token", "n"])
-
-    return docs.select("text").mapInArrow(run, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
-
-
-def successor_counts(tokens: DataFrame, depth: int) -> DataFrame:
-    """How often each byte follows each suffix of up to `depth` bytes: suffix long, symbol int, n long."""
+    Only successors seen `least` times are returned, and all those of the empty suffix.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "token", 2 << 20):
             symbols, codes, sizes = spelled(batch.column("token").to_pylist(), depth)
-            times = np.repeat(np.asarray(batch.column("n")), sizes)
+            times, found = np.repeat(np.asarray(batch.column("n")), sizes), []
             for code in codes:
                 used = code >= 0
                 keys, which = np.unique(code[used] << 8 | symbols[used], return_inverse=True)
-                n = np.bincount(which, weights=times[used], minlength=len(keys)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys >> 8), pa.array((keys & 255).astype(np.int32)), pa.array(n)], ["suffix", "symbol", "n"]
-                )
+                found.append((keys, np.bincount(which, weights=times[used], minlength=len(keys)).astype(np.int64)))
+            keys, n = map(np.concatenate, zip(*found))
+            yield parcels(_spread(keys >> 8).view(np.int64), bits, {"key": keys, "n": n})
+
+    def add_up(part: pa.Table) -> pa.Table:
+        keys, which = np.unique(unpacked(part, "key", np.int64), return_inverse=True)
+        n = np.bincount(which, weights=unpacked(part, "n", np.int64), minlength=len(keys))
+        _, owner = np.unique(keys >> 8, return_inverse=True)
+        total = np.bincount(owner, weights=n)[owner]
+        often = (n >= least) | (keys >> 8 == 0)
+        columns = [keys >> 8, keys & 255, n.astype(np.int64), total.astype(np.int64)]
+        return pa.table([pa.array(c[often]) for c in columns], ["suffix", "symbol", "n", "total"])
 
-    return tokens.mapInArrow(run, "suffix long, symbol int, n long").groupBy("suffix", "symbol").agg(F.sum("n").alias("n"))
+    counted = tokens.select("token", "n").mapInArrow(run, "part int, key binary, n binary")
+    return counted.groupBy("part").applyInArrow(add_up, "suffix long, symbol long, n long, total long")
+
+
+def _spread(codes: np.ndarray) -> np.ndarray:
+    """Codes, which are numbers with zeros in front, spread over all 64-bit numbers."""
+    return codes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
 class SuffixTree:
@@ -119,6 +123,9 @@ class SuffixTree:
         self.left = np.zeros(1) if left is None else left
         self.keys = np.arange(256) if keys is None else keys
         self.chances = np.full(256, 1 / 256) if chances is None else chances
+        # Most suffixes are no state, which this small table tells sooner than a search.
+        self._slots = np.zeros(2**16, bool)
+        self._slots[_spread(self.codes) >> np.uint64(48)] = True
 
     def arrays(self) -> tuple[np.ndarray, ...]:
         return self.codes, self.parents, self.left, self.keys, self.chances
@@ -126,13 +133,12 @@ class SuffixTree:
     def states(self, codes: list[np.ndarray]) -> np.ndarray:
         """The longest suffix that is a state, for each position."""
         found = np.zeros(len(codes[0]), np.int64)
-        open_ = np.arange(len(found))
         for code in codes[:0:-1]:
+            open_ = np.flatnonzero((found == 0) & self._slots[_spread(code) >> np.uint64(48)])
             wanted = code[open_]
             at = np.minimum(np.searchsorted(self.codes, wanted), len(self.codes) - 1)
             hit = self.codes[at] == wanted
             found[open_[hit]] = at[hit]
-            open_ = open_[~hit]
         return found
 
     def chance(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -186,44 +192,72 @@ def grow(successors: list[tuple[int, int, int]], totals: dict[int, int], options
     return tree
 
 
-def learn(tokens: DataFrame, tables: RunTables, options: TreeOptions = TreeOptions()) -> SuffixTree:
+def learn(tokens: DataFrame, total_bytes: int, bits: int, options: TreeOptions = TreeOptions()) -> SuffixTree:
     """Grow a tree from token counts. What reaches the driver is bounded by the least share."""
-    counts = tables.stored(successor_counts(tokens, options.depth), "successors")
-    total = counts.filter("suffix = 0").agg(F.sum("n").alias("n")).first()["n"] or 0
-    least = options.least_share * total
-    often = counts.filter((F.col("n") >= least) | (F.col("suffix") == 0)).toPandas()
-    sums = counts.groupBy("suffix").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).toPandas()
-    totals = dict(zip(sums["suffix"].tolist(), sums["n"].tolist()))
-    tables.remove("successors")
-    return grow(list(zip(often["suffix"], often["symbol"], often["n"])), totals, options)
+    often = successor_counts(tokens, options.depth, options.least_share * total_bytes, bits).toArrow()
+    suffixes, symbols, n, totals = (often.column(c).to_pylist() for c in ("suffix", "symbol", "n", "total"))
+    return grow(list(zip(suffixes, symbols, n)), dict(zip(suffixes, totals)), options)
 
 
 def token_chances(tokens: DataFrame, tree: SuffixTree, depth: int, total: int) -> DataFrame:
-    """The probability of each counted token where no context is known: key long, n long, chance double."""
+    """The probability of each counted token where no context is known: key long, n long, chance double, value double.
+
+    The value is what having been counted adds to the log10 probability of its spelling alone.
+    """
     sent = tokens.sparkSession.sparkContext.broadcast(tree.arrays())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = SuffixTree(*sent.value)
         for batch in slices(batches, "token", 2 << 20):
             spelling = spelling_scores(model, batch.column("token").to_pylist(), depth)
-            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("n"), pa.array(spelling)], ["key", "n", "spelling"])
+            chance = (1 - SPELLING) * np.asarray(batch.column("n")) / total + 10**spelling
+            columns = [batch.column("key"), batch.column("n"), pa.array(chance), pa.array(np.log10(chance) - spelling)]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "n", "chance", "value"])
 
-    keyed = tokens.select(F.xxhash64("token").alias("key"), "n", "token")
-    spelled_out = keyed.mapInArrow(run, "key long, n long, spelling double")
-    return spelled_out.select("key", "n", ((1 - SPELLING) * F.col("n") / total + SPELLING * F.pow(F.lit(10.0), "spelling")).alias("chance"))
+    return tokens.mapInArrow(run, "key long, n long, chance double, value double")
 
 
 def spelling_scores(tree: SuffixTree, words: list[bytes], depth: int) -> np.ndarray:
-    """The log10 probability of each word's spelling."""
+    """The log10 probability of each word where only its spelling counts."""
     symbols, suffixes, sizes = spelled(words, depth)
-    return segment_sums(np.log10(tree.chance(tree.states(suffixes), symbols)), sizes)
+    return segment_sums(np.log10(tree.chance(tree.states(suffixes), symbols)), sizes) + np.log10(SPELLING)
+
 
+def frequent_from(model: DataFrame) -> int:
+    """The least count at which words and runs of words are among the most frequent."""
+    sizes = model.groupBy("n").agg(F.count("*").alias("rows")).toArrow().sort_by([("n", "descending")])
+    fitting = sizes.column("n").to_numpy()[np.cumsum(sizes.column("rows").to_numpy()) <= FREQUENT]
+    return int(fitting[-1]) if len(fitting) else 2**62
 
-def alone(counts: np.ndarray, spellings: np.ndarray, total: int) -> np.ndarray:
-    """The log10 probability of words where no context is known, from their counts and spellings."""
-    seen = np.log10((1 - SPELLING) * np.maximum(counts, 1) / total + SPELLING * 10**spellings)
-    # A word that was never seen has its spelling alone, which may be too unlikely for a plain number.
-    return np.where(counts > 0, seen, spellings + np.log10(SPELLING))
+
+def packed_model(model: DataFrame, bits: int) -> DataFrame:
+    """A row for each part of the keys: part int, and as binary its sorted keys with the count and value of each."""
+    columns = {"key": np.int64, "count": np.int64, "value": np.float64}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in joined(batches):
+            found = {c: table.column(c).to_numpy() for c in columns}
+            yield parcels(found["key"], bits, found)
+
+    def add_up(part: pa.Table) -> pa.Table:
+        keys, count, value = (unpacked(part, c, t) for c, t in columns.items())
+        keys, which = np.unique(keys, return_inverse=True)
+        count, value = (np.bincount(which, weights=w, minlength=len(keys)) for w in (count, value))
+        packed = [pa.array([c.tobytes()], pa.binary()) for c in (keys, count.astype(np.int64), value)]
+        return pa.table([part.column("part").slice(0, 1), *packed], ["part", *columns])
+
+    schema = "part int, key binary, count binary, value binary"
+    return model.select(*columns).mapInArrow(run, schema).groupBy("part").applyInArrow(add_up, schema)
+
+
+def matched(known: list[np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which keys are among the known ones, which are sorted, and the count and value of each, or zeros."""
+    own, counts, values = known
+    if not len(own):
+        return np.zeros(len(keys), bool), np.zeros(len(keys)), np.zeros(len(keys))
+    at = np.minimum(np.searchsorted(own, keys), len(own) - 1)
+    hit = own[at] == keys
+    return hit, np.where(hit, counts[at], 0), np.where(hit, values[at], 0.0)
 
 
 def log_probabilities(docs: DataFrame, training: DataFrame, options: TreeOptions = TreeOptions()) -> DataFrame:
@@ -234,8 +268,7 @@ def log_probabilities(docs: DataFrame, training: DataFrame, options: TreeOptions
     base_score and score, both in log10. Null and empty texts are an end alone. An
     empty training table leaves every token equally unlikely.
 
-    Frequent tokens and runs of words, at most a million of each length, are sent to
-    all tasks; the others are looked up in parts of the key space, so no task needs
+    The most frequent tokens and runs of words, at most half a million, are sent to all tasks; the others are looked up in parts of the key space, so no task needs
     the whole model, and parts stay equally large as the texts grow. A filter of fixed
     size keeps most words and runs that the model doesn't hold out of that join.
     """
@@ -243,94 +276,88 @@ def log_probabilities(docs: DataFrame, training: DataFrame, options: TreeOptions
     depth, longest = options.depth, options.words
     with brief_shuffles(spark):
         tables = RunTables(spark, "suffix-tree")
-        tokens = tables.stored(token_counts(training), "tokens")
-        size = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-        total = max(size.n, 1)
-        tree = learn(tokens, tables, options)
+        texts = tables.stored(coded_texts(training), "texts")
+        n_words = texts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first().n
+        total, bits = max(n_words, 1), part_bits(n_words)
+        tokens = tables.stored(word_counts(texts, bits), "tokens")
+        # Each word has its bytes and an end; the end of a text is one symbol.
+        symbols = F.sum(F.col("n") * (F.octet_length("token") + 1))
+        size = tokens.agg(F.count("*").alias("words"), F.coalesce(symbols, F.lit(0)).alias("symbols")).first()
+        tree = learn(tokens, size.symbols, bits, options)
         chances = tables.stored(token_chances(tokens, tree, depth, total), "chances")
         tables.remove("tokens")
-        changes = learn_contexts(training, chances, size.n, tables, longest, options.least_count, options.least_word_gain)
-        counted = chances.select("key", F.col("n").alias("count"))
-        changed = counted.join(changes, "key", "full")
-        model = tables.stored(
-            changed.select("key", "count", F.coalesce("n", "count").alias("n"), F.coalesce("value", F.lit(0.0)).alias("value")), "model"
-        )
-        tables.remove("chances", *(f"{kind}-{length}" for kind in ("known", "states") for length in range(1, longest + 1)))
-        often = F.col("n") >= max(size.n / 1_000_000, 50)
-        head = model.filter(often).orderBy("key").toPandas()
-        rare = model.filter(~often).select("key", "count", "value")
-        looked_up = key_filter(rare)
+        changes = learn_contexts(texts, chances, n_words, tables, longest, options.least_count, options.least_word_gain)
+        counted = chances.select("key", F.col("n").alias("count"), "n", "value")
+        # A key may have several rows, all with the same n, whose values add up.
+        changes = counted.unionByName(changes.withColumn("count", F.lit(0).cast("long")))
+        often = F.col("n") >= frequent_from(changes)
+        head = changes.filter(often).groupBy("key").agg(F.sum("count").alias("count"), F.sum("value").alias("value"))
+        head = head.toArrow().sort_by("key")
+        looked_up = key_filter(changes)
         size_of_texts = docs.agg(F.sum(F.octet_length(F.col("text").cast("string"))).alias("n")).first().n or 0
-    # Only some of the words, about one in 6 bytes, are rare, so a part takes those of more text than in learning.
-    bits = part_bits(size_of_texts // 16)
-    floor = np.log10(size.n + 0.1 * (size.v + 1))
-    heads = [head[c].to_numpy(t) for c, t in (("key", np.int64), ("count", np.float64), ("value", np.float64))]
+        # Only some of the words, about one in 6 bytes, are rare, so a part takes those of more text than in learning.
+        bits = part_bits(max(n_words, size_of_texts // 16))
+        model = tables.stored(packed_model(changes.filter(~often), bits), "model")
+        tables.remove("chances", *(f"{kind}-{length}" for kind in ("known", "states") for length in range(1, longest + 1)))
+        if not longest:
+            tables.remove("texts")
+    floor = np.log10(n_words + 0.1 * (size.words + 1))
+    heads = [head.column(c).to_numpy() for c in ("key", "count", "value")]
     sent = spark.sparkContext.broadcast((tree.arrays(), heads, looked_up))
     fields = ["row", "doc_id", "n_tokens", "n_known", "base_score", "score"]
-    names = ["part", "row", "key", "spelling", "texts"]
+    names = ["part", "row", "key", "texts"]
     texts_type = pa.list_(pa.struct(list(zip(fields, [pa.int64()] * 4 + [pa.float64()] * 2))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays, (frequent, counts, values), others = sent.value
+        arrays, frequent, in_model = sent.value
         spelling_tree = SuffixTree(*arrays)
 
         def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            """Whether each key is frequent, with its count and value, or NaN and 0."""
-            if not len(frequent):
-                return np.zeros(len(keys), bool), np.full(len(keys), np.nan), np.zeros(len(keys))
-            at = np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)
-            hit = frequent[at] == keys
-            return hit, np.where(hit, counts[at], np.nan), np.where(hit, values[at], 0.0)
+            """The count and value of frequent keys, zeros for others, and which of these may be in the model."""
+            count, value, unsure = np.zeros(len(keys)), np.zeros(len(keys)), passes(in_model, keys)
+            at = np.flatnonzero(unsure)
+            hit, count[at], value[at] = matched(frequent, keys[at])
+            unsure[at[hit]] = False
+            return count, value, unsure
 
         table = None
         for batch in slices(batches, "text", 4 << 20):
             if table is None or table.full():
-                table, count, change, spelling = HashedTokens(), np.empty(0), np.empty(0), np.empty(0)
+                table, words = HashedTokens(), [np.empty(0), np.empty(0), np.empty(0, bool)]
             texts = [words_of(t) for t in utf8(batch.column("text"))]
             codes = table.codes([w for t in texts for w in t])
             if new := table.fresh():
-                spelling = np.concatenate([spelling, spelling_scores(spelling_tree, new, depth)])
-                hit, new_count, new_change = look_up(table.hashes[-len(new) :])
-                new_count[~hit & ~passes(others, table.hashes[-len(new) :])] = 0
-                count, change = np.concatenate([count, new_count]), np.concatenate([change, new_change])
+                count, value, unsure = look_up(table.hashes[-len(new) :])
+                value += spelling_scores(spelling_tree, new, depth)
+                words = [np.concatenate(c) for c in zip(words, (count, value, unsure))]
             lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-            found, letters = count[codes], spelling[codes]
-            unsure = np.isnan(found)
-            base = np.where(unsure, 0.0, np.log10(found + 0.1) - floor)
-            score = np.where(unsure, 0.0, alone(found, letters, total))
-            score += change[codes]
-            rows = np.asarray(batch.column("row"))
-            owner, place = np.repeat(rows, lengths), places(lengths)
-            # Each word that may be a rare one with its spelling, then each run of words that may be in the model.
-            wanted = [(owner[unsure], table.hashes[codes[unsure]], letters[unsure])]
-            for length, keys in enumerate(run_keys(table.hashes[codes], longest + 1)[1:], 1):
+            count, score, unsure = (c[codes] for c in words)
+            rows, place = np.asarray(batch.column("row")), places(lengths)
+            keys = np.stack(run_keys(table.hashes[codes], longest + 1), axis=1)
+            asked = np.zeros(keys.shape, bool)
+            asked[:, 0] = unsure
+            for length in range(1, longest + 1):
                 ends = np.flatnonzero(place >= length)
-                hit, _, value = look_up(keys[ends])
+                _, value, asked[ends, length] = look_up(keys[ends, length])
                 score[ends] += value
-                ends = ends[~hit]
-                ends = ends[passes(others, keys[ends])]
-                wanted.append((owner[ends], keys[ends], np.full(len(ends), np.nan)))
-            owners, keys, spellings = map(np.concatenate, zip(*wanted))
-            packed = parcels(keys, bits, {"row": owners, "key": keys, "spelling": spellings})
+            # Each word or run of words that may be a rare one of the model, text by text.
+            packed = parcels(keys[asked], bits, {"row": np.repeat(np.repeat(rows, lengths), asked.sum(axis=1)), "key": keys[asked]})
             yield pa.RecordBatch.from_arrays([*packed.columns, pa.nulls(packed.num_rows, texts_type)], names)
-            sums = [segment_sums(found > 0, lengths).astype(np.int64), segment_sums(base, lengths), segment_sums(score, lengths)]
+            base = np.log10(count + 0.1) - floor
+            sums = [segment_sums(count > 0, lengths).astype(np.int64), segment_sums(base, lengths), segment_sums(score, lengths)]
             summary = pa.StructArray.from_arrays([pa.array(rows), batch.column("doc_id"), pa.array(lengths), *map(pa.array, sums)], fields)
             part = pa.array([crc32(rows[:1].tobytes()) % 2**bits], pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [part, *[pa.nulls(1, pa.binary())] * 3, pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), summary)], names
+                [part, *[pa.nulls(1, pa.binary())] * 2, pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), summary)], names
             )
 
     def add_up(part: pa.Table, known: pa.Table) -> pa.Table:
         """What the words and runs of a part add to each text, and the texts' own rows that came with it."""
-        owners, keys, spellings = unpacked(part, "row", np.int64), unpacked(part, "key", np.int64), unpacked(part, "spelling", np.float64)
-        known = known.sort_by("key")
-        own, counts, values = (np.append(known.column(c).to_numpy(), 0) for c in ("key", "count", "value"))
-        at = np.searchsorted(own[:-1], keys)
-        hit = (own[at] == keys) & (at < known.num_rows)
-        count, score = np.where(hit, counts[at], 0), np.where(hit, values[at], 0.0)
-        word, base = np.flatnonzero(~np.isnan(spellings)), np.zeros(len(keys))
-        base[word] = np.log10(count[word] + 0.1) - floor
-        score[word] += alone(count[word], spellings[word], total)
+        owners, keys = unpacked(part, "row", np.int64), unpacked(part, "key", np.int64)
+        rare = [unpacked(known, c, t) for c, t in (("key", np.int64), ("count", np.int64), ("value", np.float64))]
+        _, count, score = matched(rare, keys)
+        # Until now these words counted as unseen ones.
+        base = np.log10(count + 0.1) - np.log10(0.1)
         rows, which = np.unique(owners, return_inverse=True)
         n_known, base, score = (np.bincount(which, weights=w, minlength=len(rows)) for w in (count > 0, base, score))
         none = pa.nulls(len(rows), pa.int64())
@@ -342,13 +369,12 @@ def log_probabilities(docs: DataFrame, training: DataFrame, options: TreeOptions
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.monotonically_increasing_id().alias("row")
     )
     result = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double"
-    parts = rows.mapInArrow(run, f"part int, row binary, key binary, spelling binary, texts array<struct<{result}>>")
-    known = rare.select(key_part(F.col("key"), bits).alias("part"), "key", F.coalesce("count", F.lit(0)).alias("count"), "value")
-    sums = parts.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(add_up, result)
+    parts = rows.mapInArrow(run, f"part int, row binary, key binary, texts array<struct<{result}>>")
+    sums = parts.groupBy("part").cogroup(model.groupBy("part")).applyInArrow(add_up, result)
     return (
         sums.groupBy("row")
         .agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
-        .select("doc_id", "n_tokens", "n_known", F.lit(size.n).cast("long").alias("train_tokens"), "base_score", "score")
+        .select("doc_id", "n_tokens", "n_known", F.lit(n_words).cast("long").alias("train_tokens"), "base_score", "score")
     )
 
 
