@@ -42,7 +42,7 @@ SPACE, STOP = 0x20, 0x0A
 #: Share of a word's probability that comes from its spelling; the rest is its frequency.
 SPELLING = 0.1
 #: How many of the most frequent words and runs of words are sent to all tasks, at most.
-FREQUENT = 500_000
+FREQUENT = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -268,7 +268,7 @@ def log_probabilities(docs: DataFrame, training: DataFrame, options: TreeOptions
     base_score and score, both in log10. Null and empty texts are an end alone. An
     empty training table leaves every token equally unlikely.
 
-    The most frequent tokens and runs of words, at most half a million, are sent to all tasks; the others are looked up in parts of the key space, so no task needs
+    The most frequent tokens and runs of words, at most a million, are sent to all tasks; the others are looked up in parts of the key space, so no task needs
     the whole model, and parts stay equally large as the texts grow. A filter of fixed
     size keeps most words and runs that the model doesn't hold out of that join.
     """

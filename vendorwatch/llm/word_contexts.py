@@ -24,10 +24,10 @@ from vendorwatch.llm.tables import RunTables
 
 #: The end of a text; no word is empty.
 END = b""
-#: Size of a key filter as a power of two: 16 MB, however many keys it holds.
-FILTER_BITS = 27
+#: Size of a key filter as a power of two: 32 MB, however many keys it holds.
+FILTER_BITS = 28
 #: Leading bits of a place in the filter that name the piece it is in; each piece is built by itself.
-PIECE_BITS = 5
+PIECE_BITS = 6
 #: About how many words of text there are for each part of the keys, which bounds what a task holds at once.
 PART_WORDS = 1_000_000
 #: Runs are counted in so many rounds, each with its share of the keys, so that only these are on disk at once.
