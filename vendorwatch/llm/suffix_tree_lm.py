@@ -363,19 +363,31 @@ def log_probabilities(docs: DataFrame, training: DataFrame, options: TreeOptions
         none = pa.nulls(len(rows), pa.int64())
         sums = pa.table([pa.array(rows), none, none, *(pa.array(n.astype(t)) for n, t in ((n_known, int), (base, float), (score, float)))], fields)
         texts = [c.flatten() for c in part.column("texts").chunks]
-        return pa.concat_tables([sums, *(pa.Table.from_struct_array(t) for t in texts if len(t))])
+        sums = pa.concat_tables([sums, *(pa.Table.from_struct_array(t) for t in texts if len(t))])
+        packed = {c: sums.column(c).fill_null(0).to_numpy() for c in fields}
+        packed["no_id"] = sums.column("doc_id").is_null().to_numpy()
+        return pa.Table.from_batches([parcels(_spread(packed["row"]).view(np.int64), bits, packed)])
+
+    def finish(part: pa.Table) -> pa.Table:
+        """Each text's own row and what all parts add to it."""
+        rows, which = np.unique(unpacked(part, "row", np.int64), return_inverse=True)
+        n_tokens, n_known, doc_id = (unpacked(part, c, np.int64) for c in ("n_tokens", "n_known", "doc_id"))
+        # Only a text's own row tells how many tokens it has, which is one at least.
+        own, ids, no_id = np.flatnonzero(n_tokens), np.zeros(len(rows), np.int64), np.zeros(len(rows), bool)
+        ids[which[own]], no_id[which[own]] = doc_id[own], unpacked(part, "no_id", bool)[own]
+        counts = [np.bincount(which, weights=n, minlength=len(rows)).astype(np.int64) for n in (n_tokens, n_known)]
+        scores = [np.bincount(which, weights=unpacked(part, c, np.float64), minlength=len(rows)) for c in ("base_score", "score")]
+        return pa.table([pa.array(ids, mask=no_id), *map(pa.array, counts + scores)], fields[1:])
 
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.monotonically_increasing_id().alias("row")
     )
     result = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double"
     parts = rows.mapInArrow(run, f"part int, row binary, key binary, texts array<struct<{result}>>")
-    sums = parts.groupBy("part").cogroup(model.groupBy("part")).applyInArrow(add_up, result)
-    return (
-        sums.groupBy("row")
-        .agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
-        .select("doc_id", "n_tokens", "n_known", F.lit(n_words).cast("long").alias("train_tokens"), "base_score", "score")
-    )
+    packed = ", ".join(f"{c} binary" for c in (*fields, "no_id"))
+    sums = parts.groupBy("part").cogroup(model.groupBy("part")).applyInArrow(add_up, f"part int, {packed}")
+    scores = sums.groupBy("part").applyInArrow(finish, result.removeprefix("row long, "))
+    return scores.select("doc_id", "n_tokens", "n_known", F.lit(n_words).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
